@@ -37,13 +37,13 @@ def parse_packet_lines(lines: DataFrame) -> DataFrame:
     """Packet lines without the start time: capture_file, line_no, ticks, to_server, size, data."""
     body = lines.filter(F.col("line_no") > 1)
     fields = F.split(F.col("line"), ";")
-    hex_bytes = F.split(fields.getItem(3), " ")
+    hex_bytes = F.split(F.get(fields, 3), " ")
     parsed = body.select(
         "capture_file", "line_no",
         F.size(fields).alias("_n"),
-        F.expr("try_cast(split(line, ';')[0] as bigint)").alias("ticks"),
-        F.lower(fields.getItem(1)).alias("_dir"),
-        F.expr("try_cast(split(line, ';')[2] as int)").alias("size"),
+        F.expr("try_cast(get(split(line, ';'), 0) as bigint)").alias("ticks"),
+        F.lower(F.get(fields, 1)).alias("_dir"),
+        F.expr("try_cast(get(split(line, ';'), 2) as int)").alias("size"),
         hex_bytes.alias("_bytes"),
     )
     valid = (
@@ -70,10 +70,10 @@ def ingest_capture_lines(lines: DataFrame) -> DataFrame:
     packets = parse_packet_lines(lines)
     starts = capture_starts(lines)
     joined = packets.join(starts, "capture_file", "inner")
-    ts_micros = F.floor((F.col("start_ticks") + F.col("ticks")) / 10)
+    ts_micros = F.expr("(start_ticks + ticks) div 10")
     return joined.select(
         "capture_file", "line_no",
-        F.timestamp_micros(ts_micros.cast("bigint")).alias("ts"),
+        F.timestamp_micros(ts_micros).alias("ts"),
         "to_server", "size", "data")
 
 

@@ -37,8 +37,8 @@ def _classified(lines: DataFrame) -> DataFrame:
     event_ts = F.expr("try_cast(_j.TimestampUtc as timestamp)")
     reason: Column = (
         F.when(F.json_object_keys("body").isNull(), F.lit("not_a_json_object"))
-        .when(F.col("_j.`$type`").isNull(), F.lit("missing_type"))
-        .when(~F.col("_j.`$type`").isin(*EVENT_TYPES), F.lit("unknown_type"))
+        .when(F.col("_j").getField("$type").isNull(), F.lit("missing_type"))
+        .when(~F.col("_j").getField("$type").isin(*EVENT_TYPES), F.lit("unknown_type"))
         .when(event_ts.isNull(), F.lit("bad_timestamp"))
     )
     return parsed.withColumn("_event_ts", event_ts).withColumn("_reason", reason)
@@ -52,7 +52,7 @@ def _typed(df: DataFrame) -> DataFrame:
             r["CharacterId"].alias("character_id"), r["Score"].alias("score"),
             r["Success"].alias("success"), r["KilledTarget"].alias("killed_target")))
     return df.select(
-        j["`$type`"].alias("event_type"),
+        j.getField("$type").alias("event_type"),
         F.col("_event_ts").alias("event_ts"),
         "received_at", "server_id",
         j["MapId"].alias("map_id"), j["MonsterNumber"].alias("monster_number"),
