@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from realmstat.operators.routes import route_table as routes
 from realmstat.operators.spatial import nearest_within, range_pairs
 from realmstat.plans.social import player_kills
 from realmstat.sources.tables import read_table
@@ -148,3 +149,15 @@ select o.action_id, o.ts,
     597600000000 - 604800000000)) as phase_start
 from o
 """
+
+
+ROUTE_SOURCES = ((0, 120, 120), (0, 30, 200), (1, 64, 64), (2, 200, 40), (3, 128, 128), (5, 10, 10))
+ROUTE_RANGE = 8
+
+
+def route_table(spark: SparkSession, root: str,
+                sources: Sequence[tuple[int, int, int]] = ROUTE_SOURCES, max_range: int = ROUTE_RANGE,
+                neighbours: int = 8, allow_safezone: bool = False) -> DataFrame:
+    """Least-cost route length and first step from each source to every reachable cell in range."""
+    src = spark.createDataFrame(list(sources), "map_id int, source_x int, source_y int")
+    return routes(terrain_cells(spark, root), src, max_range, neighbours, allow_safezone)

@@ -1,5 +1,7 @@
 import datetime as dt
 
+import pytest
+
 import numpy as np
 import pyarrow.parquet as pq
 
@@ -42,3 +44,49 @@ def test_weekly_phase_wraps_to_last_week(spark):
            .orderBy("ts").collect()]
     assert got == [("b", dt.datetime(2026, 2, 25)), ("a", dt.datetime(2026, 3, 2)),
                    ("b", dt.datetime(2026, 3, 4)), ("b", dt.datetime(2026, 3, 4))]
+
+
+def _bfs(grid, sx, sy, r, neighbours, allow_safe):
+    from collections import deque
+
+    def ok(x, y):
+        v = grid[y * 256 + x]
+        return v <= 1 and (allow_safe or v != 1)
+    dist = {(sx, sy): (0, None)}
+    if not ok(sx, sy):
+        return dist
+    offs = [(1, 0), (-1, 0), (0, 1), (0, -1)] + ([(1, 1), (1, -1), (-1, 1), (-1, -1)] if neighbours == 8 else [])
+    q = deque([(sx, sy)])
+    while q:
+        x, y = q.popleft()
+        c, _ = dist[(x, y)]
+        for dx, dy in offs:
+            nx, ny = x + dx, y + dy
+            if 0 <= nx < 256 and 0 <= ny < 256 and max(abs(nx - sx), abs(ny - sy)) <= r \
+                    and (nx, ny) not in dist and ok(nx, ny):
+                dist[(nx, ny)] = (c + 1, None)
+                q.append((nx, ny))
+    return dist
+
+
+@pytest.mark.parametrize("neighbours,allow", [(8, False), (4, True)])
+def test_route_table_matches_bfs(spark, neighbours, allow):
+    root = data_dir("sf0.01")
+    sources = [(0, 120, 120), (2, 200, 40), (5, 10, 10)]
+    got = world.route_table(spark, root, sources, 6, neighbours, allow).collect()
+    maps = {r["map_id"]: np.frombuffer(r["data"][3:], dtype=np.uint8)
+            for r in pq.read_table(f"{root}/map_terrain.parquet").to_pylist()}
+    by_source = {}
+    for r in got:
+        by_source.setdefault((r.map_id, r.source_x, r.source_y), {})[(r.x, r.y)] = (r.cost, r.next_x, r.next_y)
+    for m, sx, sy in sources:
+        want = _bfs(maps[m], sx, sy, 6, neighbours, allow)
+        have = by_source[(m, sx, sy)]
+        assert {k: v[0] for k, v in have.items()} == {k: v[0] for k, v in want.items()}
+        for (x, y), (cost, nx, ny) in have.items():
+            if cost == 0:
+                assert nx is None
+            else:
+                assert max(abs(nx - sx), abs(ny - sy)) == 1 and (cost == 1 or
+                       _bfs(maps[m], nx, ny, 12, neighbours, allow).get((x, y), (None,))[0] is not None)
+                assert have[(nx, ny)][0] == 1
