@@ -31,7 +31,7 @@ def spark():
                .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
     session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="realmstat-ckpt-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="realmstat-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
