@@ -34,33 +34,37 @@ def route_table(cells: DataFrame, sources: DataFrame, max_range: int, neighbours
         offsets = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1) if (dx, dy) != (0, 0)]
     steps = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in offsets])
     src = sources.select("map_id", "source_x", "source_y").distinct()
+    span = F.sequence(F.lit(-max_range), F.lit(max_range))
+    square = (src.select(*KEY, F.explode(span).alias("_dx"))
+              .select(*KEY, "_dx", F.explode(span).alias("_dy"))
+              .select(*KEY, (F.col("source_x") + F.col("_dx")).alias("x"),
+                      (F.col("source_y") + F.col("_dy")).alias("y")))
+    region = square.join(usable, ["map_id", "x", "y"], "left_semi").checkpoint()
     visited = src.select(*KEY, F.col("source_x").alias("x"), F.col("source_y").alias("y"),
                          F.lit(0).alias("cost"), F.lit(None).cast("int").alias("next_x"),
                          F.lit(None).cast("int").alias("next_y"))
-    frontier = visited.join(usable, ["map_id", "x", "y"], "left_semi")
+    frontier = visited.join(region, KEY + ["x", "y"], "left_semi")
     rounds = 0
     limit = (2 * max_range + 1) ** 2
     while rounds < limit:
         rounds += 1
         cand = frontier.select("*", F.explode(steps).alias("_d")).select(
-            "*", F.col("_d.dx").alias("dx"), F.col("_d.dy").alias("dy"))
-        cand = cand.select(
-            *KEY, (F.col("x") + F.col("dx")).alias("x"), (F.col("y") + F.col("dy")).alias("y"),
-            F.coalesce("next_x", F.col("x") + F.col("dx")).alias("next_x"),
-            F.coalesce("next_y", F.col("y") + F.col("dy")).alias("next_y"))
-        cand = cand.filter((F.greatest(F.abs(F.col("x") - F.col("source_x")),
-                                       F.abs(F.col("y") - F.col("source_y"))) <= max_range)
-                           & F.col("x").between(0, 255) & F.col("y").between(0, 255))
-        cand = cand.join(usable, ["map_id", "x", "y"], "left_semi")
+            *KEY, (F.col("x") + F.col("_d.dx")).alias("x"), (F.col("y") + F.col("_d.dy")).alias("y"),
+            F.coalesce("next_x", F.col("x") + F.col("_d.dx")).alias("next_x"),
+            F.coalesce("next_y", F.col("y") + F.col("_d.dy")).alias("next_y"))
+        cand = cand.join(region, KEY + ["x", "y"], "left_semi")
         cand = cand.join(visited.select(*KEY, "x", "y"), KEY + ["x", "y"], "left_anti")
         new = cand.groupBy(*KEY, "x", "y").agg(F.min(F.struct("next_x", "next_y")).alias("_n")).select(
             *KEY, "x", "y", F.lit(rounds).alias("cost"), F.col("_n.next_x").alias("next_x"),
             F.col("_n.next_y").alias("next_y"))
-        new = new.checkpoint()
+        new = new.persist()
         if new.isEmpty():
+            new.unpersist()
             break
         visited = visited.unionByName(new)
         if rounds % checkpoint_every == 0:
             visited = visited.checkpoint()
+        if frontier is not None and frontier.is_cached:
+            frontier.unpersist()
         frontier = new
     return visited.select(*KEY, "x", "y", "cost", "next_x", "next_y")
