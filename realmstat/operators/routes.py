@@ -3,9 +3,9 @@
 Every step costs 1, so the search is breadth-first: each round expands the
 frontier by the neighbour offsets (a literal array), keeps usable
 cells inside each source's square range that were not reached before, and
-records the first step of the route.  Rounds stop when no source grows; the
-visited table is checkpointed to the shared checkpoint folder every few
-rounds so lineage stays short.
+records the first step of the route.  Rounds stop when no source grows.  Each
+round's frontier, and every few rounds the visited table, is checkpointed to
+the shared checkpoint folder, so plans and lineage stay short.
 """
 
 from __future__ import annotations
@@ -57,14 +57,11 @@ def route_table(cells: DataFrame, sources: DataFrame, max_range: int, neighbours
         new = cand.groupBy(*KEY, "x", "y").agg(F.min(F.struct("next_x", "next_y")).alias("_n")).select(
             *KEY, "x", "y", F.lit(rounds).alias("cost"), F.col("_n.next_x").alias("next_x"),
             F.col("_n.next_y").alias("next_y"))
-        new = new.persist()
+        new = new.checkpoint()
         if new.isEmpty():
-            new.unpersist()
             break
         visited = visited.unionByName(new)
         if rounds % checkpoint_every == 0:
             visited = visited.checkpoint()
-        if frontier is not None and frontier.is_cached:
-            frontier.unpersist()
         frontier = new
     return visited.select(*KEY, "x", "y", "cost", "next_x", "next_y")
