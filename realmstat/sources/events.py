@@ -44,7 +44,7 @@ def _classified(lines: DataFrame) -> DataFrame:
     return parsed.withColumn("_event_ts", event_ts).withColumn("_reason", reason)
 
 
-def _typed(df: DataFrame) -> DataFrame:
+def _typed(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     j = F.col("_j")
     ranking = F.transform(
         j["Ranking"],
@@ -62,6 +62,7 @@ def _typed(df: DataFrame) -> DataFrame:
         j["Game"].alias("game"), j["Phase"].alias("phase"),
         j["WinnerGuildId"].alias("winner_guild_id"), j["Message"].alias("message"),
         ranking.alias("ranking"),
+        *keep,
     )
 
 

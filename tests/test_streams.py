@@ -83,3 +83,16 @@ def test_kill_stream_equals_batch(spark, workdir):
     got = spark.read.parquet(f"{out}/state/results").drop("bucket")
     assert spark_rows(got) == spark_rows(detectors.kill_settlement(spark, root))
     assert spark_rows(standings) == spark_rows(detectors.faction_standing_stream(spark, root))
+
+
+def test_server_event_stream_equals_batch(spark, workdir):
+    from realmstat.plans.events import server_event_ingest
+    from realmstat.streaming.events import read_stream_events, stream_server_events
+    root = data_dir("odd")
+    src = os.path.join(workdir, "src")
+    os.makedirs(src)
+    write(split_table(root, "server_events", src, 4, "received_at"))
+    out = os.path.join(workdir, "out")
+    stream_server_events(spark, src, f"{out}/events", f"{out}/quarantine", f"{out}/ckpt", max_files_per_trigger=1)
+    got = read_stream_events(spark, f"{out}/events")
+    assert spark_rows(got) == spark_rows(server_event_ingest(spark, root))
