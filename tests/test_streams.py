@@ -96,3 +96,17 @@ def test_server_event_stream_equals_batch(spark, workdir):
     stream_server_events(spark, src, f"{out}/events", f"{out}/quarantine", f"{out}/ckpt", max_files_per_trigger=1)
     got = read_stream_events(spark, f"{out}/events")
     assert spark_rows(got) == spark_rows(server_event_ingest(spark, root))
+
+
+def test_kill_stream_restart_gives_batch_result(spark, workdir):
+    from realmstat.streaming.kills import read_settlement, stream_kill_settlement
+    root = data_dir("odd")
+    src = os.path.join(workdir, "src")
+    os.makedirs(src)
+    chunks = split_table(root, "player_actions", src, 4, "ingested_at")
+    out = os.path.join(workdir, "out")
+    write(chunks[:1])
+    stream_kill_settlement(spark, src, f"{out}/state", f"{out}/ckpt", max_files_per_trigger=1)
+    write(chunks[1:])
+    stream_kill_settlement(spark, src, f"{out}/state", f"{out}/ckpt", max_files_per_trigger=1)
+    assert spark_rows(read_settlement(spark, f"{out}/state")) == spark_rows(detectors.kill_settlement(spark, root))
