@@ -238,34 +238,70 @@ from g left join f using (reference)
 """
 
 
+def _clamp(x, lo, hi):
+    return min(max(x, lo), hi)
+
+
+def _compose(first, then):
+    """Clamped shifts compose: clamp(clamp(x + a1, l1, h1) + a2, l2, h2) = clamp(x + a, l, h)."""
+    a1, l1, h1 = first
+    a2, l2, h2 = then
+    return (a1 + a2, _clamp(l1 + a2, l2, h2), _clamp(h1 + a2, l2, h2))
+
+
 def apply_pending_grants(openings: DataFrame, pending: DataFrame) -> DataFrame:
     """Closing balance per (account, coin_type): pending grants applied in order, clamped each step.
 
     ``openings`` has account_id, coin_type, opening; ``pending`` has
-    account_id, coin_type, grant_id, created_at, amount.  Clamping to both
-    bounds after every step is an ordered fold per (account, coin type).
+    account_id, coin_type, grant_id, created_at, amount.  Each step is
+    ``clamp(x + amount, 0, 2^31 - 1)``, and such clamped shifts compose in
+    closed form.  So every (account, coin type, day) chunk is reduced to one
+    (shift, low, high) triple in parallel, and only the small per-chunk table
+    is chained in order per account and coin type.
     """
     rows = pending.select("account_id", "coin_type", F.unix_micros("created_at").alias("ts_us"),
-                          "grant_id", F.col("amount").cast("bigint").alias("amount"))
-    rows = rows.join(openings, ["account_id", "coin_type"], "inner")
+                          "grant_id", F.col("amount").cast("bigint").alias("amount"),
+                          F.expr("unix_micros(created_at) div 86400000000").alias("day"))
+    rows = rows.join(openings.select("account_id", "coin_type"), ["account_id", "coin_type"], "left_semi")
+    identity = (0, float("-inf"), float("inf"))
 
     def init(key):
         return None
 
     def step(state, r, out):
         if state is None:
-            state = [r.account_id, r.coin_type, int(r.opening), 0]
-            out.append(state)
-        state[2] = min(BALANCE_MAX, max(0, state[2] + int(r.amount)))
-        state[3] += 1
+            state = [r.account_id, r.coin_type, r.day, identity, 0]
+        state[3] = _compose(state[3], (int(r.amount), 0, BALANCE_MAX))
+        state[4] += 1
+        return state
+
+    def emit(state, out):
+        if state is not None:
+            out.append(tuple(state))
+
+    chunks = ordered_fold(rows, ["account_id", "coin_type", "day"], ["ts_us", "grant_id"], init, step,
+                          "account_id bigint, coin_type string, day bigint, f struct<a:bigint,l:bigint,h:bigint>, "
+                          "n bigint", finish=emit)
+    chunks = chunks.select("account_id", "coin_type", "day", "f.a", "f.l", "f.h", "n")
+
+    def init_chain(key):
+        return None
+
+    def step_chain(state, r, out):
+        if state is None:
+            state = [r.account_id, r.coin_type, identity, 0]
+        state[2] = _compose(state[2], (int(r.a), int(r.l), int(r.h)))
+        state[3] += int(r.n)
         return state
 
-    folded = ordered_fold(rows, ["account_id", "coin_type"], ["ts_us", "grant_id"], init, step,
-                          "account_id bigint, coin_type string, closing bigint, applied_count bigint")
-    return (openings.join(folded, ["account_id", "coin_type"], "left")
-            .select("account_id", "coin_type", F.col("opening").cast("bigint"),
-                    F.coalesce("closing", "opening").cast("bigint").alias("closing"),
-                    F.coalesce("applied_count", F.lit(0)).cast("bigint").alias("applied_count")))
+    totals = ordered_fold(chunks, ["account_id", "coin_type"], ["day"], init_chain, step_chain,
+                          "account_id bigint, coin_type string, f struct<a:bigint,l:bigint,h:bigint>, n bigint",
+                          finish=emit)
+    joined = openings.join(totals.select("account_id", "coin_type", "f", "n"), ["account_id", "coin_type"], "left")
+    closing = F.least(F.greatest(F.col("opening") + F.col("f.a"), F.col("f.l")), F.col("f.h"))
+    return joined.select("account_id", "coin_type", F.col("opening").cast("bigint"),
+                         F.coalesce(closing, F.col("opening")).cast("bigint").alias("closing"),
+                         F.coalesce("n", F.lit(0)).cast("bigint").alias("applied_count"))
 
 
 def coin_openings(accounts: DataFrame) -> DataFrame:

@@ -28,7 +28,9 @@ def spark():
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.ui.enabled", "false")
-               .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
+               .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+               # small Arrow batches, so every fold is tested across batch boundaries
+               .config("spark.sql.execution.arrow.maxRecordsPerBatch", "64"))
     session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="realmstat-ckpt-"))

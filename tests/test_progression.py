@@ -102,3 +102,23 @@ def test_coin_ingest_rerun_applies_nothing_twice(spark, small_root, workdir):
     second = progression.run_coin_grant_ingest(spark, small_root, workdir).collect()
     assert all(r.applied_count == 0 for r in second)
     assert {(r.account_id, r.coin_type): r.closing for r in second} == first
+
+
+def test_ledger_chunks_span_arrow_batches(spark):
+    # made-up grants: one account with more grants than an Arrow batch holds, over several days
+    import datetime as dt
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        openings = spark.createDataFrame([(1, "wcoin_c", 5)], "account_id long, coin_type string, opening long")
+        amounts = [(-3 if i % 4 == 0 else 2) * (i % 9 + 1) for i in range(60)]
+        rows = [(1, "wcoin_c", i, dt.datetime(2026, 3, 1 + i // 20, 1, i), a) for i, a in enumerate(amounts)]
+        pending = spark.createDataFrame(rows, "account_id long, coin_type string, grant_id long, "
+                                              "created_at timestamp, amount long")
+        got = progression.apply_pending_grants(openings, pending).first()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    bal = 5
+    for a in amounts:
+        bal = min(2147483647, max(0, bal + a))
+    assert (got.closing, got.applied_count) == (bal, 60)
