@@ -5,11 +5,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from realmstat.functions.folds import ordered_fold
 from realmstat.operators.allocation import apportion
+from realmstat.operators.ranking import bucketed_cumsum
 from realmstat.sources.store import read_latest, upsert_table
 from realmstat.sources.tables import read_table
 
@@ -24,7 +25,7 @@ def level_threshold(level: int) -> int:
     return t
 
 
-def apply_gains(gains: DataFrame, no_overflow: bool = False, max_level: int = MAX_LEVEL) -> DataFrame:
+def _fold_gains(gains: DataFrame, no_overflow: bool = False, max_level: int = MAX_LEVEL) -> DataFrame:
     """Level and experience after each gain, folded per character in (ts, action_id) order.
 
     ``gains`` has action_id, character_id, ts, g, start_level, start_experience.
@@ -66,6 +67,65 @@ def apply_gains(gains: DataFrame, no_overflow: bool = False, max_level: int = MA
                          "applied", "experience", "level")
 
 
+def apply_gains(gains: DataFrame, no_overflow: bool = False, max_level: int = MAX_LEVEL) -> DataFrame:
+    """Level and experience after each gain (see ``_fold_gains`` for the rule).
+
+    Gains add to experience one for one, and a level is gained whenever the
+    experience exceeds the next threshold; levels never drop.  For a start
+    state whose experience does not already exceed the next threshold the
+    result is therefore closed-form: experience = start + running sum, and
+    level = max(start level, levels whose threshold the running maximum of
+    experience exceeds), until the maximum level is reached, where the rest
+    is discarded.  Running sums and maxima are bucketed by day, so a very
+    active character is not one task.  Other start states, and the
+    no-overflow mode, use the ordered fold.
+    """
+    if no_overflow:
+        return _fold_gains(gains, no_overflow, max_level)
+    thresholds = [level_threshold(L) for L in range(1, max_level + 2)]
+    curve = F.array(*[F.lit(t).cast("bigint") for t in thresholds])
+    top = thresholds[max_level - 1]
+    g = (gains.dropDuplicates(["action_id"])
+         .withColumn("g", F.coalesce("g", F.lit(0)).cast("bigint"))
+         .withColumn("L0", F.coalesce("start_level", F.lit(1)))
+         .withColumn("e0", F.coalesce("start_experience", F.lit(0)).cast("bigint")))
+    in_range = F.col("L0").between(1, max_level)
+    next_threshold = F.element_at(curve, F.least(F.col("L0") + 1, F.lit(max_level)))
+    clean = in_range & ((F.col("L0") == max_level) | (F.col("e0") <= next_threshold))
+    g = g.withColumn("_clean", clean)
+    folded = _fold_gains(g.filter(~F.col("_clean")), False, max_level)
+    done = g.filter(F.col("_clean") & (F.col("L0") == max_level)).select(
+        "action_id", "character_id", "ts", F.lit(0).cast("bigint").alias("applied"),
+        F.col("e0").alias("experience"), F.lit(max_level).alias("level"))
+    live = (g.filter(F.col("_clean") & (F.col("L0") < max_level))
+            .withColumn("ts_us", F.unix_micros("ts"))
+            .withColumn("_day", F.expr("ts_us div 86400000000")))
+    summed = bucketed_cumsum(live, ["character_id"], [F.col("_day").asc()], ["_day"],
+                             [F.col("ts_us").asc(), F.col("action_id").asc()], F.col("g"), "S")
+    within = Window.partitionBy("character_id", "_day").orderBy("ts_us", "action_id").rowsBetween(
+        Window.unboundedPreceding, 0)
+    summed = summed.withColumn("_wmax", F.max("S").over(within))
+    bucket_max = summed.groupBy("character_id", "_day").agg(F.max("S").alias("_bmax"))
+    earlier = Window.partitionBy("character_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    bucket_max = bucket_max.withColumn("_pmax", F.max("_bmax").over(earlier)).drop("_bmax")
+    run = (summed.join(bucket_max, ["character_id", "_day"], "inner")
+           .withColumn("M", F.greatest("_wmax", F.coalesce("_pmax", "_wmax")) + F.col("e0"))
+           .withColumn("E", F.col("e0") + F.col("S")))
+    capped = F.col("M") > F.lit(top)
+    first_cap = run.filter(capped).groupBy("character_id").agg(
+        F.min(F.struct("ts_us", "action_id")).alias("_first"))
+    run = run.join(first_cap, "character_id", "left")
+    is_first = F.col("_first.action_id") == F.col("action_id")
+    reached = F.aggregate(curve, F.lit(0), lambda acc, t: acc + F.when(t < F.col("M"), 1).otherwise(0))
+    level = F.when(capped, F.lit(max_level)).otherwise(F.greatest(F.col("L0"), F.least(reached, F.lit(max_level))))
+    experience = F.when(capped, F.lit(top).cast("bigint")).otherwise(F.col("E"))
+    applied = (F.when(capped & is_first, F.lit(top) - (F.col("E") - F.col("g")))
+               .when(capped, F.lit(0)).otherwise(F.col("g")))
+    fast = run.select("action_id", "character_id", "ts", applied.cast("bigint").alias("applied"),
+                      experience.cast("bigint").alias("experience"), level.cast("int").alias("level"))
+    return fast.unionByName(done).unionByName(folded)
+
+
 def level_progression(spark: SparkSession, root: str, no_overflow: bool = False) -> DataFrame:
     """Level and experience of each character after every experience gain."""
     gains = (read_table(spark, root, "player_actions").filter(F.col("kind") == "exp_gain")

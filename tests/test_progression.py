@@ -122,3 +122,23 @@ def test_ledger_chunks_span_arrow_batches(spark):
     for a in amounts:
         bal = min(2147483647, max(0, bal + a))
     assert (got.closing, got.applied_count) == (bal, 60)
+
+
+def test_closed_form_levels_equal_fold_on_edge_cases(spark):
+    # made-up gains around thresholds, negative gains, the level cap and dirty start states
+    import datetime as dt
+    T = progression.level_threshold
+    starts = {1: (1, 0), 2: (398, T(398)), 3: (50, T(50) - 10), 4: (400, 5), 5: (10, T(30)), 6: (399, T(400))}
+    seqs = {1: [T(2), 1, -50, T(5), 0, 7], 2: [T(399) - T(398), 1, T(400), 5, -3],
+            3: [5, 20, -100, T(52) - T(50) + 90], 4: [10, 20], 5: [-10, 3, 1000], 6: [0, 1, 2]}
+    rows = []
+    aid = 0
+    for cid, gains in seqs.items():
+        for i, gain in enumerate(gains):
+            aid += 1
+            rows.append((aid, cid, dt.datetime(2026, 3, 1 + i % 3, i), gain, *starts[cid]))
+    df = spark.createDataFrame(rows, "action_id long, character_id long, ts timestamp, g long, "
+                                     "start_level int, start_experience long")
+    fast = sorted(map(tuple, progression.apply_gains(df).collect()), key=repr)
+    slow = sorted(map(tuple, progression._fold_gains(df).collect()), key=repr)
+    assert fast == slow
