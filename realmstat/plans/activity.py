@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from realmstat.functions.folds import bucketed_previous, ordered_fold, segment_ids
+from realmstat.functions.folds import ordered_fold, reset_segments
 from realmstat.operators.spatial import range_pairs
 from realmstat.sources.tables import read_table
 
@@ -28,15 +28,12 @@ def match_sequences(events: DataFrame, steps: Sequence[Sequence[str]], within: d
     within_us = int(within.total_seconds() * 1_000_000)
     step_sets = [set(s) for s in steps]
     rows = (events.select("key", F.unix_micros("ts").alias("ts_us"), "action_id", "symbol")
-            .dropDuplicates(["action_id"]))
+            .withColumn("_day", F.expr("ts_us div 86400000000")))
     # More than ``within`` after the previous event any started sequence has
     # timed out, so each key's history splits there into independent pieces.
-    rows = bucketed_previous(rows.withColumn("_day", F.expr("ts_us div 86400000000")), ["key"],
-                             ["ts_us", "action_id"], ["ts_us"], "_day")
-    rows = rows.withColumn("_start", F.col("prev_ts_us").isNull()
-                           | (F.col("ts_us") - F.col("prev_ts_us") > within_us))
-    rows = segment_ids(rows, ["key"], ["ts_us", "action_id"], "_start", "_day").select(
-        "key", "segment", "ts_us", "action_id", "symbol")
+    rows = reset_segments(rows, ["key"], ["ts_us", "action_id"], "_day", ["ts_us"],
+                          lambda prev, cur: cur("ts_us") - prev("ts_us") > within_us, dedup="action_id")
+    rows = rows.select("key", "segment", "ts_us", "action_id", "symbol")
 
     def init(key):
         return None
