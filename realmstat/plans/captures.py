@@ -210,3 +210,63 @@ select o.account_id, p.to_server, count(distinct p.capture_file) as sessions,
   count(*) as packets, sum(p.size) as bytes
 from p left join o using (capture_file) group by o.account_id, p.to_server
 """
+
+
+CAPTURE_RETENTION_PLAN_SQL = """
+with sizes as (
+  select capture_file, sum(strlen(line) + 1) as size_bytes from capture_lines group by capture_file
+), starts as (
+  select capture_file, try_cast(trim(line) as timestamptz) as started_at from capture_lines where line_no = 1
+), running as (
+  select distinct capture_file from login_sessions where capture_file is not null and logout_at is null
+), c as (
+  select s.capture_file, s.size_bytes, st.started_at, r.capture_file is not null as is_running,
+    r.capture_file is null and st.started_at is not null
+      and st.started_at < timestamptz '2026-04-10 00:00:00+00' - interval 30 day as aged
+  from sizes s left join starts st using (capture_file) left join running r using (capture_file)
+), kept as (select sum(size_bytes) as total from c where not aged),
+cand as (
+  select c.*, coalesce(sum(size_bytes) over (order by started_at nulls first, capture_file
+      rows between unbounded preceding and 1 preceding), 0) as before
+  from c where not aged and not is_running
+)
+select capture_file, size_bytes, started_at, 'age' as reason from c where aged
+union all
+select capture_file, size_bytes, started_at, 'budget' from cand, kept
+where kept.total - cand.before > 1048576000
+"""
+
+PACKET_FIELD_EXTRACT_SQL = f"""
+with p as ({CAPTURE_PACKETS_SQL}),
+layout as (select * from (values
+  (false, 99, 'object_id', 3, 'u16be'), (false, 99, 'flags', 5, 'u8'), (false, 99, 'visible', 5, 'bit_0'),
+  (false, 95, 'amount', 3, 'u32le'), (false, 95, 'amount_be', 3, 'u32be'), (true, 170, 'target', 3, 'u16le'),
+  (true, 170, 'skill', 5, 'u8'), (true, 53, 'x', 3, 'u8'), (true, 53, 'y', 4, 'u8'),
+  (true, 53, 'running', 5, 'bit_7'), (false, 227, 'value', 4, 'u32le'), (true, 22, 'slot', 3, 'u8'),
+  (true, 22, 'far_field', 200, 'u32le')) t(to_server, code, field, "offset", kind)),
+b as (
+  select *, ('0x' || substr(hex(data), 1, 2))::int as b0, octet_length(data) as n, hex(data) as h from p
+), c as (
+  select *, case when b0 in (193, 195) then 2 when b0 in (194, 196) then 3 end as hl from b
+), d as (
+  select *, ('0x' || substr(h, hl * 2 + 1, 2))::int as code from c where hl is not null and n > hl
+)
+select d.capture_file, d.line_no, l.field,
+  case l.kind
+    when 'u8' then ('0x' || substr(h, l."offset" * 2 + 1, 2))::bigint
+    when 'u16le' then ('0x' || substr(h, l."offset" * 2 + 3, 2) || substr(h, l."offset" * 2 + 1, 2))::bigint
+    when 'u16be' then ('0x' || substr(h, l."offset" * 2 + 1, 4))::bigint
+    when 'u32le' then ('0x' || substr(h, l."offset" * 2 + 7, 2) || substr(h, l."offset" * 2 + 5, 2)
+                       || substr(h, l."offset" * 2 + 3, 2) || substr(h, l."offset" * 2 + 1, 2))::bigint
+    when 'u32be' then ('0x' || substr(h, l."offset" * 2 + 1, 8))::bigint
+    else (('0x' || substr(h, l."offset" * 2 + 1, 2))::bigint >> (substr(l.kind, 5)::int)) & 1
+  end as value
+from d join layout l on l.to_server = d.to_server and l.code = d.code
+where l."offset" + case when l.kind like 'u16%' then 2 when l.kind like 'u32%' then 4 else 1 end <= d.n
+"""
+
+TRAFFIC_WINDOWS_SQL = f"""
+select capture_file, to_server, time_bucket(interval 1 minute, ts) as window_start,
+  count(*) as packets, sum(size) as bytes
+from ({CAPTURE_PACKETS_SQL}) group by all
+"""
