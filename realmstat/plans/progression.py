@@ -403,3 +403,28 @@ def run_coin_grant_ingest(spark: SparkSession, root: str, state_path: str) -> Da
     upsert_table(result, f"{state_path}/balances", ["account_id", "coin_type"])
     upsert_table(pending.select("grant_id").distinct(), f"{state_path}/applied", ["grant_id"])
     return result
+
+
+COIN_GRANT_INGEST_SQL = f"""
+with recursive cls as ({GRANT_REQUEST_CLASSIFICATION_SQL}),
+p as (
+  select c.account_id, c.coin_type, c.amount,
+    row_number() over (partition by c.account_id, c.coin_type order by c.created_at, c.grant_id) as rn
+  from coin_grants c join cls using (grant_id)
+  where cls.status = 'created' and c.applied_at is null
+), o as (
+  select account_id, 'credit_coins' as coin_type, credit_coins::bigint as opening from accounts
+  union all select account_id, 'wcoin_c', wcoin_c::bigint from accounts
+  union all select account_id, 'wcoin_p', wcoin_p::bigint from accounts
+  union all select account_id, 'goblin_points', goblin_points::bigint from accounts
+), r as (
+  select account_id, coin_type, 0 as rn, opening as bal from o
+  union all
+  select r.account_id, r.coin_type, p.rn, least(2147483647, greatest(0, r.bal + p.amount))
+  from r join p on p.account_id = r.account_id and p.coin_type = r.coin_type and p.rn = r.rn + 1
+), last as (
+  select account_id, coin_type, arg_max(bal, rn) as closing, max(rn) as applied_count from r group by all
+)
+select o.account_id, o.coin_type, o.opening, last.closing, last.applied_count
+from o join last using (account_id, coin_type)
+"""

@@ -142,3 +142,9 @@ def test_closed_form_levels_equal_fold_on_edge_cases(spark):
     fast = sorted(map(tuple, progression.apply_gains(df).collect()), key=repr)
     slow = sorted(map(tuple, progression._fold_gains(df).collect()), key=repr)
     assert fast == slow
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_coin_ledger_matches_recursive_sql(spark, scale):
+    root = data_dir(scale)
+    assert_matches(progression.coin_grant_ingest(spark, root), progression.COIN_GRANT_INGEST_SQL, root)
