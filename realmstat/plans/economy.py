@@ -123,9 +123,16 @@ def forfeit_redistribution(spark: SparkSession, root: str, within_minutes: int =
     actions = read_table(spark, root, "player_actions").filter(F.col("party_id").isNotNull())
     pickups = actions.filter(F.col("kind") == "money_pickup").select(
         "action_id", "party_id", F.col("ts").alias("pick_ts")).dropDuplicates(["action_id"])
-    seen = actions.select("party_id", "character_id", "ts")
     window_us = within_minutes * 60 * 1_000_000
-    near = (pickups.join(seen, "party_id")
+    # Presence within the window: both sides are bucketed by the window length and
+    # each pickup looks at its own and the two neighbouring buckets, so a busy
+    # party never pairs every pickup with every action.
+    seen = (actions.select("party_id", "character_id", "ts")
+            .withColumn("_b", F.expr(f"unix_micros(ts) div {window_us}"))
+            .select("party_id", "_b", "character_id", "ts").distinct())
+    probes = pickups.select("action_id", "party_id", "pick_ts", F.explode(F.array(*[
+        F.expr(f"unix_micros(pick_ts) div {window_us}") + d for d in (-1, 0, 1)])).alias("_b"))
+    near = (probes.join(seen, ["party_id", "_b"])
             .filter(F.abs(F.unix_micros("ts") - F.unix_micros("pick_ts")) <= window_us)
             .select("action_id", "character_id").distinct().withColumn("eligible", F.lit(True)))
     s = shares.join(near, ["action_id", "character_id"], "left").withColumn(

@@ -88,3 +88,16 @@ def test_compose_with_only_multipliers(spark):
 def test_runs_on_odd_tables(spark, job):
     df = job(spark, data_dir("odd"))
     assert df.count() >= 0 and len(df.columns) > 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_forfeit_redistribution_conserves_money(spark, scale):
+    from pyspark.sql import functions as F
+    root = data_dir(scale)
+    out = economy.forfeit_redistribution(spark, root, wallet_cap=10 ** 15)
+    per = {r.action_id: r.total for r in out.groupBy("action_id").agg(
+        F.sum(F.col("share") + F.col("redistributed")).alias("total")).collect()}
+    split = {r.action_id: r.total for r in __import__("realmstat.plans.progression", fromlist=["x"])
+             .party_money_split(spark, root).groupBy("action_id").agg(F.sum("amount").alias("total")).collect()}
+    assert per and all(per[a] == split[a] for a in per)
+    assert all(r.paid <= r.share + r.redistributed for r in out.collect())
