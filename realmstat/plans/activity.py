@@ -192,3 +192,16 @@ def skill_unlocks(spark: SparkSession, root: str) -> DataFrame:
         "character_id", F.col("s.skill_number").alias("skill_number"), F.col("s.level").alias("level"))
     tree, prereq = skill_tree(spark)
     return unlockable_skills(learned, chars.select("character_id", "class_name", "master_level"), tree, prereq)
+
+
+FRIEND_LIST_DIFF_SQL = """
+with e as (
+  select c.character_id, f.friend_name, f.accepted, f.requested_at
+  from characters c, unnest(c.friends) as t(f)
+), new as (select distinct character_id, friend_name from e where coalesce(accepted, false)),
+old as (select distinct character_id, friend_name from e
+        where coalesce(accepted, false) and requested_at < timestamptz '2026-01-01 00:00:00+00')
+(select *, 'add' as change from (select * from new except select * from old))
+union all
+(select *, 'remove' from (select * from old except select * from new))
+"""

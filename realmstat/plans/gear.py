@@ -200,3 +200,81 @@ def unmet_item_requirements(spark: SparkSession, root: str,
     return (joined.join(stats, ["owner_character_id", "stat"], "inner")
             .filter(F.col("required") > F.col("have"))
             .select("item_id", "owner_character_id", "item_def_id", "stat", "required", "have"))
+
+
+_WORN_SQL = """
+  select * from inventory_items
+  where storage = 'inventory' and slot < 12 and durability > 0 and owner_character_id is not null
+"""
+
+OPTION_COMBINATION_BONUSES_SQL = f"""
+with w as ({_WORN_SQL}),
+c as (select w.owner_character_id as character_id, o.option, count(*) as have
+      from w, unnest(w.options) as t(o) group by all),
+req as (select * from (values ('harmony_pair', 'harmony', 2, true), ('lucky_harmony', 'harmony', 1, false),
+        ('lucky_harmony', 'luck', 1, false), ('excellent_offense', 'excellent_damage', 1, true),
+        ('excellent_offense', 'excellent_speed', 1, true), ('excellent_guard', 'excellent_defense', 1, false),
+        ('excellent_guard', 'excellent_reflect', 1, false), ('excellent_guard', 'excellent_life', 1, false),
+        ('guardian_trio', 'guardian_option', 3, true)) t(bonus, option, need, repeatable)),
+parts as (select bonus, count(*) as n from req group by bonus),
+m as (
+  select c.character_id, req.bonus, req.repeatable, count(*) as matched, min(c.have // req.need) as times
+  from c join req using (option) group by all
+)
+select m.character_id, m.bonus, case when m.repeatable then m.times else least(m.times, 1) end as times
+from m join parts using (bonus)
+where m.matched = parts.n and (case when m.repeatable then m.times else least(m.times, 1) end) > 0
+"""
+
+UNMET_ITEM_REQUIREMENTS_SQL = """
+with b as (select * from (values ('weapon_1h', 'strength', 60), ('weapon_2h', 'strength', 80),
+      ('bow', 'agility', 70), ('staff', 'energy', 50), ('shield', 'strength', 40), ('helm', 'strength', 30),
+      ('armor', 'strength', 40), ('pants', 'strength', 35), ('gloves', 'agility', 25), ('boots', 'agility', 25),
+      ('wings', 'energy', 40), ('bow', 'strength', 20), ('staff', 'strength', 15)) t(kind, stat, base)),
+i as (
+  select i.item_id, i.owner_character_id, i.item_def_id, c.kind,
+    c.drop_level + 3 * i.item_level + case
+      when list_bool_or(list_transform(coalesce(i.options, []), lambda o: o.option = 'ancient_bonus')) then 30
+      when list_bool_or(list_transform(coalesce(i.options, []), lambda o: starts_with(o.option, 'excellent_'))) then 25
+      else 0 end as d
+  from inventory_items i join item_catalog c using (item_def_id) where i.owner_character_id is not null
+), r as (
+  select i.*, b.stat, case when b.base = 0 then 0
+    else ((case when b.stat = 'energy' then 4 else 3 end) * i.d * b.base) // 100 + 20 end as required
+  from i join b using (kind)
+), s as (
+  select character_id, 'strength' as stat, strength::bigint as have from characters
+  union all select character_id, 'agility', agility from characters
+  union all select character_id, 'vitality', vitality from characters
+  union all select character_id, 'energy', energy from characters
+)
+select r.item_id, r.owner_character_id, r.item_def_id, r.stat, r.required, s.have
+from r join s on s.character_id = r.owner_character_id and s.stat = r.stat
+where r.required > s.have
+"""
+
+EQUIPMENT_ELEMENTS_SQL = f"""
+with w as ({_WORN_SQL}),
+j as (select w.*, c.kind, c.drop_level, c.durability as max_durability
+      from w join item_catalog c using (item_def_id)),
+a as (select *, case when kind in ('weapon_1h', 'weapon_2h', 'bow', 'staff') then 'base_damage'
+                     when kind in ('shield', 'helm', 'armor', 'pants', 'gloves', 'boots') then 'base_defense'
+                end as attribute from j),
+base as (
+  select owner_character_id as character_id, attribute, 'raw' as kind,
+    drop_level * least(1.0, durability / greatest(max_durability, 1)) as value, 'base' as source
+  from a where attribute is not null
+), bonus as (
+  select owner_character_id, attribute, 'raw', case item_level when 10 then 3.0 when 11 then 4.0 when 12 then 5.0
+    when 13 then 6.0 when 14 then 8.0 when 15 then 10.0 end, 'level_bonus'
+  from a where attribute is not null and item_level between 10 and 15
+), opts as (
+  select j.owner_character_id, o.option,
+    case when starts_with(o.option, 'excellent_') then 'multiplier' when o.option = 'ancient_bonus' then 'maximum'
+         when o.option in ('wing_option', 'guardian_option') then 'final' else 'raw' end,
+    case when starts_with(o.option, 'excellent_') then 1 + 0.02 * o.level
+         when o.option = 'ancient_bonus' then 5 * o.level else o.level end::double, 'option'
+  from j, unnest(j.options) as t(o) where o.option is not null
+)
+select * from base union all select * from bonus union all select * from opts
+"""

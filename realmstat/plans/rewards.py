@@ -284,3 +284,13 @@ def siege_contender_selection(spark: SparkSession, root: str, k: int = CONTENDER
     return (bids.join(chosen, "alliance").select(
         "side", "leading_guild_id", "guild_id", "bid_score",
         (F.col("guild_id") == F.col("leading_guild_id")).alias("is_bidder")))
+
+
+QUEST_KILL_PROGRESS_SQL = """
+with r as (select * from (values ('hunt_small', 187, 1), ('hunt_pack', 441, 2), ('cull', 483, 3),
+           ('sweep', 267, 2), ('boss_trail', 572, 1)) t(quest, monster_number, required)),
+k as (select distinct action_id, character_id, try_cast(target_id as int) as monster_number
+      from player_actions where kind = 'kill' and not coalesce(target_is_player, false))
+select k.character_id, r.quest, r.monster_number, r.required, count(*) as kills, count(*) >= r.required as met
+from k join r using (monster_number) group by k.character_id, r.quest, r.monster_number, r.required
+"""

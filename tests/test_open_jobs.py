@@ -101,3 +101,20 @@ def test_forfeit_redistribution_conserves_money(spark, scale):
              .party_money_split(spark, root).groupBy("action_id").agg(F.sum("amount").alias("total")).collect()}
     assert per and all(per[a] == split[a] for a in per)
     assert all(r.paid <= r.share + r.redistributed for r in out.collect())
+
+
+SQL_CASES = [
+    (rewards.quest_kill_progress, rewards.QUEST_KILL_PROGRESS_SQL),
+    (activity.friend_list_diff, activity.FRIEND_LIST_DIFF_SQL),
+    (gear.option_combination_bonuses, gear.OPTION_COMBINATION_BONUSES_SQL),
+    (gear.unmet_item_requirements, gear.UNMET_ITEM_REQUIREMENTS_SQL),
+    (gear.equipment_elements, gear.EQUIPMENT_ELEMENTS_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
+def test_open_job_matches_sql(spark, job, sql, scale):
+    from tests.oracle import assert_matches
+    root = data_dir(scale)
+    assert_matches(job(spark, root), sql, root)
