@@ -428,3 +428,40 @@ p as (
 select o.account_id, o.coin_type, o.opening, last.closing, last.applied_count
 from o join last using (account_id, coin_type)
 """
+
+
+LEVEL_PROGRESSION_SQL = """
+with recursive g as (
+  select distinct action_id, character_id, ts, coalesce(value, 0)::bigint as g
+  from player_actions where kind = 'exp_gain'
+), n as (select *, row_number() over (partition by character_id order by ts, action_id) as rn from g),
+s as (
+  select k.character_id, coalesce(c.level, 1) as l0, coalesce(c.experience, 0)::bigint as e0
+  from (select distinct character_id from n) k left join characters c using (character_id)
+), r as (
+  select character_id, 0::bigint as rn, l0 as lvl, e0 as e, 0::bigint as rem, false as pending,
+    e0 as before, false as done_row
+  from s
+  union all
+  select character_id, rn,
+    case when lvl >= 400 then lvl when gg > gap then lvl + 1 else lvl end,
+    case when lvl >= 400 then e when gg > gap then e + gap else e + gg end,
+    case when lvl < 400 and gg > gap then gg - gap else 0 end,
+    lvl < 400 and gg > gap and gg - gap > 0 and lvl + 1 < 400,
+    before,
+    not (lvl < 400 and gg > gap and gg - gap > 0 and lvl + 1 < 400)
+  from (
+    select r.character_id, case when r.pending then r.rn else n.rn end as rn, r.lvl, r.e,
+      case when r.pending then r.rem else n.g end as gg,
+      case when r.pending then r.before else r.e end as before,
+      (10::bigint * (r.lvl + 9) * r.lvl * r.lvl
+        + case when r.lvl + 1 >= 256
+          then 1000::bigint * (r.lvl + 1 - 247) * (r.lvl + 1 - 256) * (r.lvl + 1 - 256) else 0 end) - r.e as gap
+    from r left join n on not r.pending and n.character_id = r.character_id and n.rn = r.rn + 1
+    where r.pending or n.rn is not null
+  )
+)
+select n.action_id, n.character_id, n.ts, (r.e - r.before)::bigint as applied, r.e as experience,
+  r.lvl::int as level
+from r join n using (character_id, rn) where r.done_row
+"""

@@ -148,3 +148,9 @@ def test_closed_form_levels_equal_fold_on_edge_cases(spark):
 def test_coin_ledger_matches_recursive_sql(spark, scale):
     root = data_dir(scale)
     assert_matches(progression.coin_grant_ingest(spark, root), progression.COIN_GRANT_INGEST_SQL, root)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_level_progression_matches_recursive_sql(spark, scale):
+    root = data_dir(scale)
+    assert_matches(progression.level_progression(spark, root), progression.LEVEL_PROGRESSION_SQL, root)
