@@ -294,3 +294,62 @@ k as (select distinct action_id, character_id, try_cast(target_id as int) as mon
 select k.character_id, r.quest, r.monster_number, r.required, count(*) as kills, count(*) >= r.required as met
 from k join r using (monster_number) group by k.character_id, r.quest, r.monster_number, r.required
 """
+
+
+DEATH_LOSSES_SQL = """
+with k as (select distinct action_id, target_id as character_id from player_actions
+           where kind = 'kill' and target_is_player),
+d as (
+  select c.level, c.experience, coalesce(a.vault_money, 0) as money
+  from k join characters c using (character_id) left join accounts a on a.account_id = c.account_id
+), t as (
+  select *,
+    10::bigint * (level + 8) * (level - 1) * (level - 1)
+      + case when level >= 256 then 1000::bigint * (level - 247) * (level - 256) * (level - 256) else 0 end as t0,
+    10::bigint * (least(level + 1, 401) + 8) * (least(level + 1, 401) - 1) * (least(level + 1, 401) - 1)
+      + case when least(level + 1, 401) >= 256 then 1000::bigint * (least(level + 1, 401) - 247)
+        * (least(level + 1, 401) - 256) * (least(level + 1, 401) - 256) else 0 end as t1,
+    case when level >= 331 then 4 when level >= 221 then 3 when level >= 151 then 2 when level >= 11 then 1
+         else 0 end as ep,
+    case when money >= 100000000 then 6 when money >= 1000000 then 4 when money >= 10000 then 2 else 0 end as mp
+  from d
+)
+select ((level - 1) // 50 * 50 + 1)::int as cohort_min_level, count(*) as deaths,
+  sum(floor(money * mp / 100))::bigint as money_lost,
+  sum(least(floor((t1 - t0) * ep / 100), greatest(experience - t0, 0)))::bigint as experience_lost
+from t group by all
+"""
+
+SIEGE_TAX_REVENUE_SQL = """
+with owner as (select guild_id from guilds order by score desc, guild_id limit 1),
+al as (select guild_id, coalesce(alliance_master_guild_id, guild_id) as alliance from guilds),
+exempt as (
+  select distinct c.character_id from characters c join al using (guild_id)
+  where al.alliance = (select alliance from al where guild_id = (select guild_id from owner))
+), s as (
+  select distinct action_id, character_id, ts, coalesce(value, 0) as cost from player_actions
+  where kind = 'money_pickup'
+)
+select (ts at time zone 'UTC')::date as day, count(*) as taxed_sales, sum(cost) as sales_total,
+  sum(cost * 3 // 100) as treasury_income
+from s where character_id not in (select character_id from exempt) group by all
+"""
+
+PARTY_EXPERIENCE_SQL = """
+with k as (
+  select distinct action_id, ts, map_id, party_id, character_id as killer_id,
+    (killer_level * 25)::double as base
+  from player_actions where kind = 'kill' and not coalesce(target_is_player, false)
+), m as (select distinct party_id, character_id from player_actions where party_id is not null),
+lv as (select character_id, level + coalesce(master_level, 0) as total_level from characters),
+p as (
+  select k.action_id, m.character_id, k.base, coalesce(lv.total_level, 1) as total_level,
+    count(*) over (partition by k.action_id) as n,
+    sum(coalesce(lv.total_level, 1)) over (partition by k.action_id) as sum_level
+  from k join m using (party_id) left join lv on lv.character_id = m.character_id
+  where k.party_id is not null
+), pool as (select *, floor(base * n * pow(1.05, n - 1) * 1.0) as pool from p)
+select action_id, character_id, floor(pool / sum_level * total_level * 1.0)::bigint as experience from pool
+union all
+select action_id, killer_id, floor(base * 1.0 * 1.0)::bigint from k where party_id is null
+"""

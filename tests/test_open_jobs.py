@@ -118,3 +118,18 @@ def test_open_job_matches_sql(spark, job, sql, scale):
     from tests.oracle import assert_matches
     root = data_dir(scale)
     assert_matches(job(spark, root), sql, root)
+
+
+MORE_SQL = [
+    (rewards.death_losses, rewards.DEATH_LOSSES_SQL),
+    (rewards.siege_tax_revenue, rewards.SIEGE_TAX_REVENUE_SQL),
+    (rewards.party_experience, rewards.PARTY_EXPERIENCE_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", MORE_SQL, ids=[c[0].__name__ for c in MORE_SQL])
+def test_more_open_jobs_match_sql(spark, job, sql, scale):
+    from tests.oracle import assert_matches
+    root = data_dir(scale)
+    assert_matches(job(spark, root), sql, root)
