@@ -205,3 +205,34 @@ old as (select distinct character_id, friend_name from e
 union all
 (select *, 'remove' from (select * from old except select * from new))
 """
+
+
+SKILL_UNLOCKS_SQL = """
+with tree as (
+  select s::int as skill_number, (s - 300) // 20 as root, ((s - 300) % 20) // 4 + 1 as rank,
+    ['Blade Warden', 'Storm Herald', 'Grave Summoner', 'Sky Archer', 'Rune Caller', 'Iron Duelist',
+     'Thorn Lancer'][((s - 300) // 20) % 7 + 1] as class_name,
+    ((s - 300) % 20) // 4 + 1 as points
+  from range(300, 480) t(s)
+), pre as (select skill_number, skill_number - 4 as required_skill from tree
+           where rank > 1 and (skill_number - 300) % 4 = 0),
+l as (select c.character_id, x.skill_number, x.level from characters c, unnest(c.learned_skills) as t(x)),
+known as (select l.* , tree.root, tree.rank from l join tree using (skill_number)),
+budget as (
+  select c.character_id, c.class_name, c.master_level - coalesce(sum(l.level), 0) as free
+  from characters c left join l using (character_id) group by c.character_id, c.class_name, c.master_level
+), cand as (
+  select b.character_id, t.skill_number, t.root, t.rank, t.points
+  from budget b join tree t using (class_name)
+  where t.points <= b.free
+    and not exists (select 1 from known k where k.character_id = b.character_id and k.skill_number = t.skill_number)
+    and (t.rank = 1 or exists (select 1 from known k where k.character_id = b.character_id and k.root = t.root
+                               and k.rank = t.rank - 1))
+)
+select * from cand c
+where not exists (
+  select 1 from pre p where p.skill_number = c.skill_number and (
+    not exists (select 1 from known k where k.character_id = c.character_id and k.skill_number = p.required_skill)
+    or exists (select 1 from known k where k.character_id = c.character_id and k.skill_number = p.required_skill
+               and (k.level is null or k.level < 10))))
+"""

@@ -220,3 +220,18 @@ def event_run_attribution(spark: SparkSession, root: str,
     return ended.select("match_id", "event_ts",
                         best["start"].alias("run_start_utc"),
                         best["local_time"].alias("run_local_time"))
+
+
+EVENT_RUN_ATTRIBUTION_SQL = f"""
+with e as ({SERVER_EVENT_INGEST_SQL}),
+l as (select match_id, event_ts, (event_ts at time zone 'Europe/Berlin')::date as d
+      from e where event_type = 'MiniGameEnded'),
+days as (select unnest(generate_series((select min(d) from l), (select max(d) from l), interval 1 day))::date as day),
+runs as (
+  select day, t as local_time, timezone('Europe/Berlin', day + t::time) as start
+  from days, (values ('00:30'), ('02:30'), ('06:00'), ('10:00'), ('14:00'), ('18:00'), ('21:30')) tt(t)
+)
+select l.match_id, l.event_ts, max(r.start) as run_start_utc, arg_max(r.local_time, r.start) as run_local_time
+from l left join runs r on r.start <= l.event_ts and r.day between l.d - 1 and l.d
+group by l.match_id, l.event_ts
+"""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from realmstat.functions.columns import tier_case
 from realmstat.operators.ranking import consecutive_ranks
-from realmstat.plans.events import match_finishers, server_events
+from realmstat.plans.events import SERVER_EVENT_INGEST_SQL, match_finishers, server_events
 from realmstat.plans.progression import MAX_LEVEL, level_threshold
 from realmstat.plans.social import player_kills
 from realmstat.plans.world import SIEGE_SCHEDULE, tag_weekly_phase
@@ -353,3 +353,24 @@ select action_id, character_id, floor(pool / sum_level * total_level * 1.0)::big
 union all
 select action_id, killer_id, floor(base * 1.0 * 1.0)::bigint from k where party_id is null
 """
+
+
+MINIGAME_REWARDS_SQL = f"""
+with e as ({SERVER_EVENT_INGEST_SQL}), f as (
+  select match_id, game, unnest(ranking) as r, unnest(range(1, len(ranking) + 1)) as entry_no
+  from e where event_type = 'MiniGameEnded'
+), k as (
+  select match_id, game, entry_no, r.CharacterId as character_id, r.Score as score, r.Success as success,
+    r.KilledTarget as killed_target,
+    row_number() over (partition by match_id order by r.Score desc nulls last, entry_no) as rank
+  from f where r.CharacterId is not null
+), rules as (select * from (values (0, null, 1, 1, true, false, 500, 100000), (1, null, 2, 3, true, false, 300, 50000),
+    (2, null, 1, 10, false, false, 50, 5000), (3, null, 1, 100, false, true, 100, 0),
+    (4, 'crimson_square', 1, 5, true, false, 200, 20000))
+    t(rule_id, r_game, best, worst, needs_success, needs_kill, bonus_score, money))
+select k.match_id, k.character_id, k.game, k.rank::int as rank, k.score, count(*) as rewards,
+  sum(bonus_score) as bonus_score, sum(money) as money, list_sort(list(rule_id)) as rule_ids
+from k join rules on (r_game is null or r_game = k.game) and k.rank between best and worst
+  and (not needs_success or coalesce(k.success, false)) and (not needs_kill or coalesce(k.killed_target, false))
+group by k.match_id, k.character_id, k.game, k.rank, k.score
+"""

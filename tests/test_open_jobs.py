@@ -133,3 +133,25 @@ def test_more_open_jobs_match_sql(spark, job, sql, scale):
     from tests.oracle import assert_matches
     root = data_dir(scale)
     assert_matches(job(spark, root), sql, root)
+
+
+LAST_SQL = [
+    (rewards.minigame_rewards, rewards.MINIGAME_REWARDS_SQL),
+    (activity.skill_unlocks, activity.SKILL_UNLOCKS_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", LAST_SQL, ids=[c[0].__name__ for c in LAST_SQL])
+def test_last_open_jobs_match_sql(spark, job, sql, scale):
+    from tests.oracle import assert_matches
+    root = data_dir(scale)
+    assert_matches(job(spark, root), sql, root)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_run_attribution_matches_sql(spark, scale):
+    from realmstat.plans import events
+    from tests.oracle import assert_matches
+    root = data_dir(scale)
+    assert_matches(events.event_run_attribution(spark, root), events.EVENT_RUN_ATTRIBUTION_SQL, root)
