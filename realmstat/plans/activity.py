@@ -236,3 +236,37 @@ where not exists (
     or exists (select 1 from known k where k.character_id = c.character_id and k.skill_number = p.required_skill
                and (k.level is null or k.level < 10))))
 """
+
+
+COMBO_DETECTION_SQL = """
+with recursive e as (
+  select distinct action_id, character_id, ts, kind as symbol from player_actions
+  where kind in ('attack', 'hit', 'skill_combo')
+), n as (select *, epoch_us(ts) as us, row_number() over (partition by character_id order by ts, action_id) as rn
+         from e),
+r as (
+  select character_id, rn, us, action_id, symbol,
+    case when symbol = 'attack' then 1 else 0 end as step, us as start, symbol as last, action_id as first_id,
+    false as done
+  from n where rn = 1
+  union all
+  select character_id, rn, us, action_id, symbol,
+    case when fresh then (case when symbol = 'attack' then 1 else 0 end)
+         when symbol = last then step
+         when step = 1 and symbol in ('skill_combo', 'hit') then 2
+         else 0 end,
+    case when fresh then us when symbol = last then start else start end,
+    case when fresh then symbol when symbol = last then last else symbol end,
+    case when fresh then action_id else first_id end,
+    not fresh and symbol <> last and step = 2 and symbol = 'skill_combo'
+  from (
+    select n.character_id, n.rn, n.us, n.action_id, n.symbol, r.last, r.first_id, r.start,
+      case when r.done then 0 else r.step end as step,
+      (r.done or r.step = 0 or n.us - r.start > 3000000) as fresh
+    from r join n on n.character_id = r.character_id and n.rn = r.rn + 1
+  )
+)
+select character_id, make_timestamp(start) as started_at, make_timestamp(us) as completed_at,
+  first_id as first_action_id, action_id as last_action_id
+from r where done
+"""

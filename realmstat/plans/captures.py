@@ -270,3 +270,21 @@ select capture_file, to_server, time_bucket(interval 1 minute, ts) as window_sta
   count(*) as packets, sum(size) as bytes
 from ({CAPTURE_PACKETS_SQL}) group by all
 """
+
+
+CAPTURE_LOG_EXPORT_SQL = f"""
+with p as ({CAPTURE_PACKETS_SQL}),
+s as (select capture_file, try_cast(trim(line) as timestamptz) as started_at from capture_lines
+      where line_no = 1 and try_cast(trim(line) as timestamptz) is not null),
+l as (
+  select capture_file, 0 as h, 0::bigint as t, 0 as ln,
+    strftime(started_at at time zone 'UTC', '%Y-%m-%dT%H:%M:%S.%fZ') as line
+  from s
+  union all
+  select p.capture_file, 1, epoch_us(p.ts), p.line_no,
+    ((epoch_us(p.ts) - epoch_us(s.started_at)) * 10)::varchar || ';' || case when p.to_server then 'True' else 'False' end
+    || ';' || p.size::varchar || ';' || rtrim(regexp_replace(upper(hex(p.data)), '(..)', '\\1 ', 'g'))
+  from p join s using (capture_file)
+)
+select capture_file, row_number() over (partition by capture_file order by h, t, ln)::int as line_no, line from l
+"""

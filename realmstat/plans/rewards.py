@@ -374,3 +374,24 @@ from k join rules on (r_game is null or r_game = k.game) and k.rank between best
   and (not needs_success or coalesce(k.success, false)) and (not needs_kill or coalesce(k.killed_target, false))
 group by k.match_id, k.character_id, k.game, k.rank, k.score
 """
+
+
+SIEGE_PARTICIPATION_TIME_SQL = """
+with a as (select distinct action_id, character_id, ts from player_actions),
+w as (
+  select character_id, ts, (date_trunc('day', ts at time zone 'UTC')
+    - to_days(dayofweek(ts at time zone 'UTC')::int)) as week_start from a
+), o as (select *, epoch_us(ts) - epoch_us(week_start::timestamp at time zone 'UTC') as off from w),
+s as (
+  select distinct character_id, ts,
+    make_timestamp(epoch_us(week_start::timestamp at time zone 'UTC') + 590400000000) as siege_start
+  from o where off >= 590400000000 and off < 597600000000
+), g as (
+  select *, epoch_us(lead(ts) over (partition by character_id, siege_start order by ts)) - epoch_us(ts) as gap
+  from s
+)
+select character_id, siege_start, count(*) as ticks,
+  sum(case when gap <= 120000000 then gap else 0 end) / 1000000 as seconds,
+  sum(case when gap <= 120000000 then gap else 0 end) / 1000000 >= 60 as eligible
+from g group by all
+"""

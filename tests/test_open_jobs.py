@@ -155,3 +155,25 @@ def test_run_attribution_matches_sql(spark, scale):
     from tests.oracle import assert_matches
     root = data_dir(scale)
     assert_matches(events.event_run_attribution(spark, root), events.EVENT_RUN_ATTRIBUTION_SQL, root)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_combos_match_recursive_sql(spark, scale):
+    from tests.oracle import assert_matches
+    root = data_dir(scale)
+    assert_matches(activity.combo_detection(spark, root), activity.COMBO_DETECTION_SQL, root)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_siege_participation_matches_sql(spark, scale):
+    from tests.oracle import assert_matches
+    root = data_dir(scale)
+    assert_matches(rewards.siege_participation_time(spark, root), rewards.SIEGE_PARTICIPATION_TIME_SQL, root)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_capture_export_matches_sql(spark, scale):
+    from realmstat.plans import captures
+    from tests.oracle import assert_matches
+    root = data_dir(scale)
+    assert_matches(captures.capture_log_export(spark, root), captures.CAPTURE_LOG_EXPORT_SQL, root)
