@@ -201,7 +201,7 @@ def weighted_pick(candidates: DataFrame, group: str, item: str, weight: str | No
 def drop_roll(spark: SparkSession, root: str, seed: str = DROP_SEED) -> DataFrame:
     """Pick one item per drop event from its group's listed items, weighted by catalog value."""
     events = server_events(spark, root).filter(F.col("event_type") == "ItemDropped").select(
-        F.concat_ws("|", F.col("server_id").cast("string"), F.col("event_ts").cast("string"),
+        F.concat_ws("|", F.col("server_id").cast("string"), F.unix_micros("event_ts").cast("string"),
                     F.col("character_id").cast("string"), F.col("item_def_id").cast("string")).alias("roll_id"),
         "drop_group_id")
     groups = read_table(spark, root, "drop_groups").select(
@@ -395,3 +395,24 @@ select character_id, siege_start, count(*) as ticks,
   sum(case when gap <= 120000000 then gap else 0 end) / 1000000 >= 60 as eligible
 from g group by all
 """
+
+
+DROP_ROLL_SQL = f"""
+with e as ({SERVER_EVENT_INGEST_SQL}),
+ev as (
+  select concat_ws('|', server_id::varchar, epoch_us(event_ts)::varchar,
+                   character_id::varchar, item_def_id::varchar) as roll_id, drop_group_id
+  from e where event_type = 'ItemDropped'
+), g as (select group_id as drop_group_id, unnest(item_def_ids) as item_def_id from drop_groups),
+c as (
+  select ev.roll_id, g.item_def_id, greatest(coalesce(cat.value::double, 0.0), 0.0) as w
+  from ev join g using (drop_group_id) left join item_catalog cat using (item_def_id)
+), r as (
+  select *, sum(w) over (partition by roll_id) as total,
+    sum(w) over (partition by roll_id order by item_def_id rows between unbounded preceding and current row) as cum,
+    ('0x' || substr(md5(concat_ws(':', 'loot', roll_id)), 1, 13))::bigint::double / 4503599627370496.0 as roll
+  from c
+)
+select roll_id, arg_min(item_def_id, (cum, item_def_id)) as item_def_id
+from r where cum > roll * total and w > 0 group by roll_id
+"""

@@ -43,9 +43,9 @@ def terrain_cells(spark: SparkSession, root: str) -> DataFrame:
 
 
 TERRAIN_CELLS_SQL = """
-with m as (select map_id, data, least(octet_length(data) - 3, 65536) as n from map_terrain),
-c as (select map_id, hex(data) as h, unnest(range(0, n)) as i from m where n > 0),
-v as (select map_id, i, ('0x' || substr(h, ((i + 3) * 2 + 1)::int, 2))::int as value from c)
+with m as (select map_id, regexp_extract_all(hex(data), '..')[4:65539] as b from map_terrain),
+c as (select map_id, unnest(b) as v, unnest(range(0, len(b))) as i from m where len(b) > 0),
+v as (select map_id, i, ('0x' || v)::int as value from c)
 select map_id, (i % 256)::int as x, (i // 256)::int as y, value, value <= 1 as walkable,
   value = 1 as safezone
 from v

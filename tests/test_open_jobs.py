@@ -177,3 +177,15 @@ def test_capture_export_matches_sql(spark, scale):
     from tests.oracle import assert_matches
     root = data_dir(scale)
     assert_matches(captures.capture_log_export(spark, root), captures.CAPTURE_LOG_EXPORT_SQL, root)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", ["terrain", "drop_roll", "standings"])
+def test_more_sql(spark, scale, name):
+    from realmstat.plans import detectors, world
+    from tests.oracle import assert_matches
+    job, sql = {"terrain": (world.terrain_cells, world.TERRAIN_CELLS_SQL),
+                "drop_roll": (rewards.drop_roll, rewards.DROP_ROLL_SQL),
+                "standings": (detectors.faction_standing_stream, detectors.FACTION_STANDING_SQL)}[name]
+    root = data_dir(scale)
+    assert_matches(job(spark, root), sql, root)
