@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from realmstat.operators.allocation import apportion
-from realmstat.plans.events import server_events
+from realmstat.plans.events import SERVER_EVENT_INGEST_SQL, server_events
 from realmstat.plans.progression import party_money_split
 from realmstat.sources.tables import read_table
 
@@ -249,3 +249,31 @@ def expected_vs_observed_drops(spark: SparkSession, root: str, slots: int = ITEM
     return out.select("group_id", F.coalesce("kills", F.lit(0)).cast("bigint").alias("kills"),
                       F.coalesce("expected", F.lit(0.0)).alias("expected"),
                       F.coalesce("observed", F.lit(0)).cast("bigint").alias("observed"))
+
+
+EXPECTED_VS_OBSERVED_DROPS_SQL = f"""
+with e as ({SERVER_EVENT_INGEST_SQL}), d as (select * from e where event_type = 'ItemDropped'),
+k as (select map_id, monster_number, monster_level as L, count(*) as kills from d group by all),
+g as (select * from drop_groups where owner_kind in ('global', 'map', 'monster')),
+rel as (
+  select k.map_id, k.monster_number, k.L, k.kills, g.group_id, g.chance
+  from k join g on (g.owner_kind = 'global' or (g.owner_kind = 'map' and g.map_id = k.map_id)
+      or (g.owner_kind = 'monster' and g.monster_number = k.monster_number))
+    and (g.min_monster_level is null or k.L >= g.min_monster_level)
+    and (g.max_monster_level is null or k.L <= g.max_monster_level)
+), w as (
+  select *,
+    sum(case when chance >= 1 then 1 else 0 end) over (partition by map_id, monster_number, L) as certain,
+    sum(case when chance < 1 then chance else 0.0 end) over (partition by map_id, monster_number, L) as pool,
+    row_number() over (partition by map_id, monster_number, L order by chance desc, group_id) as crank
+  from rel
+), x as (
+  select group_id, kills, case when chance >= 1 then case when crank <= 1 then 1.0 else 0.0 end
+    else greatest(1 - certain, 0) * chance / greatest(1.0, pool) end * kills as e
+  from w
+), ex as (select group_id, sum(e) as expected, sum(kills) as kills from x group by group_id),
+ob as (select drop_group_id as group_id, count(*) as observed from d group by all)
+select coalesce(ex.group_id, ob.group_id) as group_id, coalesce(ex.kills, 0) as kills,
+  coalesce(ex.expected, 0.0) as expected, coalesce(ob.observed, 0) as observed
+from ex full join ob on ob.group_id = ex.group_id
+"""

@@ -189,3 +189,21 @@ def test_more_sql(spark, scale, name):
                 "standings": (detectors.faction_standing_stream, detectors.FACTION_STANDING_SQL)}[name]
     root = data_dir(scale)
     assert_matches(job(spark, root), sql, root)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", ["speedhack", "doc_import"])
+def test_composite_sql(spark, scale, name):
+    from realmstat.plans import detectors, io
+    from tests.oracle import assert_matches
+    job, sql = {"speedhack": (detectors.speedhack_monitor, detectors.SPEEDHACK_MONITOR_SQL),
+                "doc_import": (io.account_document_import, io.ACCOUNT_DOCUMENT_IMPORT_SQL)}[name]
+    root = data_dir(scale)
+    assert_matches(job(spark, root), sql, root)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_expected_drops_match_sql(spark, scale):
+    from tests.oracle import assert_matches
+    root = data_dir(scale)
+    assert_matches(economy.expected_vs_observed_drops(spark, root), economy.EXPECTED_VS_OBSERVED_DROPS_SQL, root)
