@@ -270,3 +270,27 @@ select character_id, make_timestamp(start) as started_at, make_timestamp(us) as
   first_id as first_action_id, action_id as last_action_id
 from r where done
 """
+
+
+SCOPE_CHANGES_SQL = """
+with mv as (select * from player_actions where kind = 'move'),
+t as (select *, epoch_us(ts) // 21600000000 as tick from mv),
+p as (
+  select character_id as id, tick, arg_max(map_id, (ts, action_id)) as map_id, arg_max(x, (ts, action_id)) as x,
+    arg_max(y, (ts, action_id)) as y
+  from t group by character_id, tick
+), pairs as (
+  select a.id as observer_id, b.id as object_id, a.tick from p a join p b
+    on a.tick = b.tick and a.map_id = b.map_id and a.id <> b.id and abs(a.x - b.x) <= 15 and abs(a.y - b.y) <= 15
+), ticks as (select distinct id as observer_id, tick from p),
+prev as (select * from (select *, lag(tick) over (partition by observer_id order by tick) as prev_tick from ticks)
+         where prev_tick is not null),
+cur as (select prev.observer_id, prev.tick, pairs.object_id from prev join pairs using (observer_id, tick)),
+bef as (select prev.observer_id, prev.tick, pairs.object_id from prev
+        join pairs on pairs.observer_id = prev.observer_id and pairs.tick = prev.prev_tick)
+select observer_id, make_timestamp(tick * 21600000000) as tick_start, object_id, 'entered' as change
+from (select * from cur except select * from bef)
+union all
+select observer_id, make_timestamp(tick * 21600000000), object_id, 'left'
+from (select * from bef except select * from cur)
+"""

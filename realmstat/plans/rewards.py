@@ -416,3 +416,27 @@ c as (
 select roll_id, arg_min(item_def_id, (cum, item_def_id)) as item_def_id
 from r where cum > roll * total and w > 0 group by roll_id
 """
+
+
+SIEGE_CONTENDER_SELECTION_SQL = """
+with m as (select guild_id, count(*) as members from characters where guild_id is not null group by guild_id),
+b as (
+  select g.guild_id, g.created_at, g.score // 100 as marks, coalesce(m.members, 0) as members,
+    coalesce(g.alliance_master_guild_id, g.guild_id) as alliance, c.level as leader_level
+  from guilds g left join m using (guild_id) left join characters c on c.character_id = g.master_character_id
+), owner as (select guild_id from guilds order by score desc, guild_id limit 1),
+ob as (
+  select *, (5 * marks + members + coalesce(leader_level, 0) // 4)::bigint as bid_score from b
+  where marks > 0 and members > 0
+    and alliance not in (select alliance from b where guild_id = (select guild_id from owner))
+), best as (
+  select alliance, arg_min(guild_id, (-bid_score, created_at, guild_id)) as leading_guild_id,
+    max(bid_score) as bid_score, arg_min(created_at, (-bid_score, created_at, guild_id)) as c
+  from ob group by alliance
+), chosen as (
+  select *, row_number() over (order by bid_score desc, c, leading_guild_id) as side from best
+  order by bid_score desc, c, leading_guild_id limit 3
+)
+select chosen.side, chosen.leading_guild_id, b.guild_id, chosen.bid_score, b.guild_id = chosen.leading_guild_id as is_bidder
+from b join chosen using (alliance)
+"""

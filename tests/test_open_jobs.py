@@ -207,3 +207,13 @@ def test_expected_drops_match_sql(spark, scale):
     from tests.oracle import assert_matches
     root = data_dir(scale)
     assert_matches(economy.expected_vs_observed_drops(spark, root), economy.EXPECTED_VS_OBSERVED_DROPS_SQL, root)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", ["contenders", "scope"])
+def test_siege_and_scope_sql(spark, scale, name):
+    from tests.oracle import assert_matches
+    job, sql = {"contenders": (rewards.siege_contender_selection, rewards.SIEGE_CONTENDER_SELECTION_SQL),
+                "scope": (activity.scope_changes, activity.SCOPE_CHANGES_SQL)}[name]
+    root = data_dir(scale)
+    assert_matches(job(spark, root), sql, root)
