@@ -11,4 +11,12 @@ Layout:
 * ``streaming`` - Structured Streaming forms of the ingest and detector jobs.
 """
 
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Ship this package's code with the functions Spark sends to Python workers, so
+# executors need not have the package installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+
 __version__ = "0.1.0"

@@ -298,17 +298,6 @@ from g left join f using (reference)
 """
 
 
-def _clamp(x, lo, hi):
-    return min(max(x, lo), hi)
-
-
-def _compose(first, then):
-    """Clamped shifts compose: clamp(clamp(x + a1, l1, h1) + a2, l2, h2) = clamp(x + a, l, h)."""
-    a1, l1, h1 = first
-    a2, l2, h2 = then
-    return (a1 + a2, _clamp(l1 + a2, l2, h2), _clamp(h1 + a2, l2, h2))
-
-
 def apply_pending_grants(openings: DataFrame, pending: DataFrame) -> DataFrame:
     """Closing balance per (account, coin_type): pending grants applied in order, clamped each step.
 
@@ -324,6 +313,16 @@ def apply_pending_grants(openings: DataFrame, pending: DataFrame) -> DataFrame:
                           F.expr("unix_micros(created_at) div 86400000000").alias("day"))
     rows = rows.join(openings.select("account_id", "coin_type"), ["account_id", "coin_type"], "left_semi")
     identity = (0, float("-inf"), float("inf"))
+    top = BALANCE_MAX
+
+    def _clamp(x, lo, hi):
+        return min(max(x, lo), hi)
+
+    def _compose(first, then):
+        """Clamped shifts compose: clamp(clamp(x + a1, l1, h1) + a2, l2, h2) = clamp(x + a, l, h)."""
+        a1, l1, h1 = first
+        a2, l2, h2 = then
+        return (a1 + a2, _clamp(l1 + a2, l2, h2), _clamp(h1 + a2, l2, h2))
 
     def init(key):
         return None
@@ -331,7 +330,7 @@ def apply_pending_grants(openings: DataFrame, pending: DataFrame) -> DataFrame:
     def step(state, r, out):
         if state is None:
             state = [r.account_id, r.coin_type, r.day, identity, 0]
-        state[3] = _compose(state[3], (int(r.amount), 0, BALANCE_MAX))
+        state[3] = _compose(state[3], (int(r.amount), 0, top))
         state[4] += 1
         return state
 
