@@ -277,3 +277,40 @@ select coalesce(ex.group_id, ob.group_id) as group_id, coalesce(ex.kills, 0) as
   coalesce(ex.expected, 0.0) as expected, coalesce(ob.observed, 0) as observed
 from ex full join ob on ob.group_id = ex.group_id
 """
+
+
+RECIPE_MATCHING_SQL = """
+with b as (
+  select i.owner_account_id as basket_id, i.item_id, c.kind, i.item_level
+  from inventory_items i join item_catalog c using (item_def_id) where i.storage = 'trade'
+), req as (select * from (values
+    ('jewel_combine', 'jewels', 'jewel', 2, 10, 0, 50, 100000, 1000),
+    ('wing_upgrade', 'wings', 'wings', 1, 1, 0, 20, 5000000, 50000),
+    ('wing_upgrade', 'jewels', 'jewel', 1, 5, 1, 20, 5000000, 50000),
+    ('wing_upgrade', 'gear', 'armor', 0, 2, 2, 20, 5000000, 50000),
+    ('potion_brew', 'potions', 'potion', 3, 30, 0, 80, 10000, 100))
+  t(recipe, requirement, kind, min_amount, max_amount, claim_order, base_rate, cost_base, cost_per_percent)),
+claims as (
+  select b.basket_id, r.recipe, b.item_id, arg_min(r.requirement, r.claim_order) as requirement,
+    any_value(b.item_level) as item_level
+  from b join req r using (kind) group by all
+), per as (select basket_id, recipe, requirement, count(*) as have, sum(item_level) as levels from claims group by all),
+grid as (select distinct b.basket_id, r.* from b, req r),
+full_ as (
+  select g.*, coalesce(p.have, 0) as have, coalesce(p.levels, 0) as levels
+  from grid g left join per p using (basket_id, recipe, requirement)
+), sizes as (select basket_id, count(*) as items from b group by all),
+s as (
+  select basket_id, recipe, base_rate, cost_base, cost_per_percent, bool_or(have < min_amount) as lacking,
+    bool_or(have > max_amount) as too_many, sum(have) as claimed, sum(levels) as lv
+  from full_ group by all
+)
+select s.basket_id, s.recipe,
+  case when lacking then 'lacking' when too_many then 'too_many' when claimed < items then 'incorrect'
+       else 'success' end as outcome,
+  case when not lacking and not too_many and claimed >= items then least(base_rate + 2 * lv, 100) end::int
+    as success_rate,
+  case when not lacking and not too_many and claimed >= items
+       then cost_base + cost_per_percent * least(base_rate + 2 * lv, 100) end::bigint as cost
+from s join sizes using (basket_id)
+"""

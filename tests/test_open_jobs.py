@@ -217,3 +217,10 @@ def test_siege_and_scope_sql(spark, scale, name):
                 "scope": (activity.scope_changes, activity.SCOPE_CHANGES_SQL)}[name]
     root = data_dir(scale)
     assert_matches(job(spark, root), sql, root)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_recipes_match_sql(spark, scale):
+    from tests.oracle import assert_matches
+    root = data_dir(scale)
+    assert_matches(economy.recipe_matching(spark, root), economy.RECIPE_MATCHING_SQL, root)
