@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from realmstat.operators.allocation import apportion
 from realmstat.plans.events import SERVER_EVENT_INGEST_SQL, server_events
-from realmstat.plans.progression import party_money_split
+from realmstat.plans.progression import PARTY_MONEY_SPLIT_SQL, party_money_split
 from realmstat.sources.tables import read_table
 
 ONE_HANDED = ("weapon_1h", "shield")
@@ -314,3 +314,35 @@ select s.basket_id, s.recipe,
        then cost_base + cost_per_percent * least(base_rate + 2 * lv, 100) end::bigint as cost
 from s join sizes using (basket_id)
 """
+
+
+FORFEIT_REDISTRIBUTION_SQL = f"""
+with sh as ({PARTY_MONEY_SPLIT_SQL}),
+pa as (select * from player_actions where party_id is not null),
+pk as (select distinct on (action_id) action_id, party_id, ts as pick_ts from pa where kind = 'money_pickup'),
+near as (
+  select distinct pk.action_id, pa.character_id from pk join pa using (party_id)
+  where abs(epoch_us(pa.ts) - epoch_us(pk.pick_ts)) <= 600000000
+), s as (
+  select sh.*, n.character_id is not null as eligible from sh
+  left join near n on n.action_id = sh.action_id and n.character_id = sh.character_id
+), f as (
+  select *, sum(case when not eligible then amount else 0 end) over (partition by action_id) as forfeited from s
+), e as (
+  select *, greatest(amount, 0)::hugeint as w, sum(greatest(amount, 0)::hugeint) over (partition by action_id) as tw,
+    count(*) over (partition by action_id) as n
+  from f where eligible
+), b as (
+  select *, case when tw = 0 then forfeited::hugeint // n else (forfeited::hugeint * w) // tw end as base,
+    case when tw = 0 then 1 else (forfeited::hugeint * w) % tw end as rem from e
+), l as (
+  select *, forfeited - sum(base) over (partition by action_id) as leftover,
+    row_number() over (partition by action_id order by rem desc, character_id) as place from b
+), x as (
+  select action_id, character_id, amount,
+    (base + case when rem > 0 and place <= leftover then 1 else 0 end)::bigint as extra from l
+)
+select x.action_id, x.character_id, x.amount as share, x.extra as redistributed,
+  least(floor((x.amount + x.extra) * 1.0), greatest(2000000000 - coalesce(a.vault_money, 0), 0))::bigint as paid
+from x left join characters c on c.character_id = x.character_id left join accounts a on a.account_id = c.account_id
+"""

@@ -224,3 +224,10 @@ def test_recipes_match_sql(spark, scale):
     from tests.oracle import assert_matches
     root = data_dir(scale)
     assert_matches(economy.recipe_matching(spark, root), economy.RECIPE_MATCHING_SQL, root)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_forfeits_match_sql(spark, scale):
+    from tests.oracle import assert_matches
+    root = data_dir(scale)
+    assert_matches(economy.forfeit_redistribution(spark, root), economy.FORFEIT_REDISTRIBUTION_SQL, root)
