@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from realmstat.functions.columns import tier_case
 from realmstat.operators.attributes import compose_attributes, option_elements
-from realmstat.plans.items import character_elements, equipped
+from realmstat.plans.items import equipped, stat_elements
 from realmstat.sources.tables import read_table
 
 WEAPON_KINDS = ("weapon_1h", "weapon_2h", "bow", "staff")
@@ -118,9 +118,9 @@ def attribute_dependency_eval(spark: SparkSession, root: str,
                               rules: Sequence[tuple] = RELATIONSHIPS) -> DataFrame:
     """Derived attributes of every character from stats, gear and the relationship graph."""
     chars = read_table(spark, root, "characters")
-    items = read_table(spark, root, "inventory_items")
-    elements = character_elements(chars, items).unionByName(
-        item_elements(items, read_table(spark, root, "item_catalog")).drop("source"))
+    items = read_table(spark, root, "inventory_items").join(
+        chars.select(F.col("character_id").alias("owner_character_id")), "owner_character_id", "left_semi")
+    elements = stat_elements(chars).unionByName(item_elements(items, read_table(spark, root, "item_catalog")).drop("source"))
     base = compose_attributes(elements)
     derived = derive_attributes(base, rules)
     return derived.select(F.col("entity").alias("character_id"), "attribute", "value")
@@ -278,3 +278,62 @@ base as (
 )
 select * from base union all select * from bonus union all select * from opts
 """
+
+
+ATTRIBUTE_DEPENDENCY_EVAL_SQL = f"""
+with stats as (
+  select character_id as entity, unnest(['strength', 'agility', 'vitality', 'energy']) as attribute,
+         'raw' as kind, unnest([strength, agility, vitality, energy])::double as value from characters
+), items as (select character_id as entity, attribute, kind, value from ({EQUIPMENT_ELEMENTS_SQL})
+             where character_id in (select character_id from characters)),
+el as (select * from stats union all select * from items),
+compose as (
+  select entity, attribute,
+    case when bool_and(kind = 'multiplier') then 1.0
+         else coalesce(sum(value) filter (where kind = 'raw'), 0) + coalesce(max(value) filter (where kind = 'maximum'), 0)
+    end * coalesce(product(value) filter (where kind = 'multiplier'), 1)
+    + coalesce(sum(value) filter (where kind = 'final'), 0) as value
+  from el group by entity, attribute
+), ent as (select distinct entity from compose),
+v1 as (
+  select e.entity, t.attribute, t.kind, t.val as value from ent e,
+  lateral (select * from (values
+    ('max_health', 'raw', 2.0 * coalesce((select value from compose c where c.entity = e.entity and c.attribute = 'vitality'), 0)),
+    ('max_mana', 'raw', 1.5 * coalesce((select value from compose c where c.entity = e.entity and c.attribute = 'energy'), 0)),
+    ('defense', 'raw', 0.25 * coalesce((select value from compose c where c.entity = e.entity and c.attribute = 'agility'), 0)),
+    ('defense', 'raw', coalesce((select value from compose c where c.entity = e.entity and c.attribute = 'base_defense'), 0) + 0.0),
+    ('damage_min', 'raw', 0.125 * coalesce((select value from compose c where c.entity = e.entity and c.attribute = 'strength'), 0)),
+    ('skill_rate', 'multiplier', pow(1.00005, coalesce((select value from compose c where c.entity = e.entity and c.attribute = 'energy'), 0)))
+  ) x(attribute, kind, val)) t
+), c1 as (
+  select entity, attribute,
+    case when bool_and(kind = 'multiplier') then 1.0
+         else coalesce(sum(value) filter (where kind = 'raw'), 0) + coalesce(max(value) filter (where kind = 'maximum'), 0)
+    end * coalesce(product(value) filter (where kind = 'multiplier'), 1)
+    + coalesce(sum(value) filter (where kind = 'final'), 0) as value
+  from v1 group by entity, attribute
+), cur1 as (
+  select * from compose where attribute not in ('max_health', 'max_mana', 'defense', 'damage_min', 'skill_rate')
+  union all select * from c1
+), v2 as (
+  select e.entity, t.attribute, t.kind, t.val as value from ent e,
+  lateral (select * from (values
+    ('damage_max', 'raw', 0.25 * coalesce((select value from cur1 c where c.entity = e.entity and c.attribute = 'strength'), 0)),
+    ('damage_max', 'raw', coalesce((select value from cur1 c where c.entity = e.entity and c.attribute = 'base_damage'), 0) + 0.0),
+    ('damage_max', 'maximum', greatest(coalesce((select value from cur1 c where c.entity = e.entity and c.attribute = 'damage_min'), 0), 0.0)),
+    ('health_regen', 'raw', pow(coalesce((select value from cur1 c where c.entity = e.entity and c.attribute = 'max_health'), 0), 0.5)),
+    ('mana_shield', 'final', least(coalesce((select value from cur1 c where c.entity = e.entity and c.attribute = 'max_mana'), 0),
+                                   coalesce((select value from cur1 c where c.entity = e.entity and c.attribute = 'energy'), 0)))
+  ) x(attribute, kind, val)) t
+), c2 as (
+  select entity, attribute,
+    case when bool_and(kind = 'multiplier') then 1.0
+         else coalesce(sum(value) filter (where kind = 'raw'), 0) + coalesce(max(value) filter (where kind = 'maximum'), 0)
+    end * coalesce(product(value) filter (where kind = 'multiplier'), 1)
+    + coalesce(sum(value) filter (where kind = 'final'), 0) as value
+  from v2 group by entity, attribute
+)
+select entity as character_id, attribute, value from cur1
+where attribute not in ('damage_max', 'health_regen', 'mana_shield')
+union all select entity, attribute, value from c2
+"""

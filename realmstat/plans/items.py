@@ -21,6 +21,15 @@ def equipped(items: DataFrame) -> DataFrame:
                         & (F.col("durability") > 0) & F.col("owner_character_id").isNotNull())
 
 
+def stat_elements(characters: DataFrame) -> DataFrame:
+    """One raw element per character and stat (strength, agility, vitality, energy)."""
+    return characters.select(
+        F.col("character_id").alias("entity"),
+        F.explode(F.array(*[F.struct(F.lit(s).alias("attribute"), F.col(s).cast("double").alias("value"))
+                            for s in STATS])).alias("_s")).select(
+        "entity", "_s.attribute", F.lit("raw").alias("kind"), "_s.value")
+
+
 def character_elements(characters: DataFrame, items: DataFrame) -> DataFrame:
     """Raw stat elements per character plus option elements of their equipped items."""
     stats = characters.select(

@@ -231,3 +231,10 @@ def test_forfeits_match_sql(spark, scale):
     from tests.oracle import assert_matches
     root = data_dir(scale)
     assert_matches(economy.forfeit_redistribution(spark, root), economy.FORFEIT_REDISTRIBUTION_SQL, root)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_dependency_eval_matches_sql(spark, scale):
+    from tests.oracle import assert_matches
+    root = data_dir(scale)
+    assert_matches(gear.attribute_dependency_eval(spark, root), gear.ATTRIBUTE_DEPENDENCY_EVAL_SQL, root, digits=4)
