@@ -346,3 +346,57 @@ select x.action_id, x.character_id, x.amount as share, x.extra as redistributed,
   least(floor((x.amount + x.extra) * 1.0), greatest(2000000000 - coalesce(a.vault_money, 0), 0))::bigint as paid
 from x left join characters c on c.character_id = x.character_id left join accounts a on a.account_id = c.account_id
 """
+
+
+INVENTORY_VALUATION_SQL = """
+with j as (
+  select i.*, c.kind, c.drop_level, c.value, c.durability as max_dur,
+    len(list_filter(coalesce(i.options, []), lambda o: starts_with(o.option, 'excellent_'))) as n_exc,
+    len(list_filter(coalesce(i.options, []), lambda o: o.option = 'wing_option')) as n_wing,
+    coalesce(list_max(list_transform(list_filter(coalesce(i.options, []), lambda o: o.option = 'item_option'),
+                                     lambda o: o.level)), 0) as opt,
+    list_bool_or(list_transform(coalesce(i.options, []), lambda o: o.option = 'guardian_option')) as guardian
+  from inventory_items i join item_catalog c using (item_def_id)
+), d as (
+  select *, (drop_level + 3 * item_level + case when n_exc > 0 then 25 else 0 end)::hugeint as dd,
+    kind in ('weapon_1h', 'weapon_2h', 'bow', 'staff', 'shield', 'helm', 'armor', 'pants', 'gloves', 'boots') as gear,
+    value is not null and value > 0 as valued,
+    (value::hugeint * value * 10) // 12 as bv
+  from j
+), p0 as (
+  select *, case
+    when kind = 'potion' then case when valued then floor(bv * pow(2, item_level) / 10) * 10 * greatest(durability, 1)
+                                   else 0 end
+    when valued and not gear and kind not in ('wings', 'accessory') then bv
+    when kind = 'accessory' then dd * dd * dd + 100
+    when kind = 'wings' then 11 * (dd + 40) * dd * dd + 40000000
+    when gear then floor((dd + 40) * dd * dd / 8) + 100
+    else 0 end::hugeint as p, (gear or kind in ('wings', 'accessory')) as m
+  from d
+), p1 as (select *, case when m and kind in ('weapon_1h', 'shield') then floor(p * 0.8) else p end::hugeint as q from p0),
+p2 as (select *, case when m and coalesce(has_skill, false) then floor(q * 2.5) else q end::hugeint as r from p1),
+p3 as (select *, case when m and coalesce(has_luck, false) then floor(r * 1.25) else r end::hugeint as s from p2),
+p4 as (select *, case when m and opt = 1 then floor(s * 1.6) when m and opt > 1 then floor(s * (1 + 0.7 * pow(2, opt - 1)))
+                      else s end::hugeint as t from p3),
+p5 as (select *, case when m then floor(t * pow(1.25, n_wing)) else t end::hugeint as u from p4),
+p6 as (select *, case when m then floor(u * pow(2, n_exc)) else u end::hugeint as v from p5),
+p7 as (select *, least(case when guardian then floor(v * 1.16) else v end, 3000000000)::hugeint as price,
+  case when max_dur > 0 then greatest(0.0, 1 - durability / max_dur) else 0.0 end as wear from p6),
+z as (
+  select *,
+    case when price >= 1000 then floor(price / 100) * 100 when price >= 100 then floor(price / 10) * 10
+         else price end as buy,
+    case when kind = 'potion' then floor(price / 3 / 10) * 10
+         else (case when floor(price / 3 * (1 - 0.6 * wear)) >= 1000 then floor(floor(price / 3 * (1 - 0.6 * wear)) / 100) * 100
+                    when floor(price / 3 * (1 - 0.6 * wear)) >= 100 then floor(floor(price / 3 * (1 - 0.6 * wear)) / 10) * 10
+                    else floor(price / 3 * (1 - 0.6 * wear)) end) end as sell,
+    least(floor(3 * pow(case when kind = 'pet' then price else floor(price / 3) end, 0.75) * wear + 1), 400000000) as rep0
+  from p7
+), w as (
+  select *, case when wear > 0 then case when durability <= 0 then floor(rep0 * case when kind = 'pet' then 2.0 else 1.4 end)
+                                         else rep0 end else 0 end as repair from z
+)
+select owner_account_id, owner_character_id, count(*) as items, sum(buy)::bigint as buy_total,
+  sum(sell)::bigint as sell_total, sum(repair)::bigint as repair_total
+from w group by owner_account_id, owner_character_id
+"""

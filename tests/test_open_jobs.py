@@ -238,3 +238,10 @@ def test_dependency_eval_matches_sql(spark, scale):
     from tests.oracle import assert_matches
     root = data_dir(scale)
     assert_matches(gear.attribute_dependency_eval(spark, root), gear.ATTRIBUTE_DEPENDENCY_EVAL_SQL, root, digits=4)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_valuation_matches_sql(spark, scale):
+    from tests.oracle import assert_matches
+    root = data_dir(scale)
+    assert_matches(economy.inventory_valuation(spark, root), economy.INVENTORY_VALUATION_SQL, root)
