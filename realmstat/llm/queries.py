@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from realmstat.llm import decontamination, line_runs, near_duplicates, packing, toxicity
+from realmstat.llm import (decontamination, line_runs, near_duplicates, packing, personal_data, quality, repeated_bytes,
+                           toxicity, url_filters, web_archives)
+from realmstat.session import scratch_path
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -58,3 +60,46 @@ def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFram
     """All documents, less the later copies of runs of lines, with the number of lines deleted."""
     return line_runs.without_repeated_lines(_table(spark, root, "documents"), count="n_deleted").select(
         "doc_id", "text", "n_deleted")
+
+
+def judged_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Quality counts and verdict of each document."""
+    return quality.judged(_table(spark, root, "documents"), learnable(_table(spark, root, "labels")))
+
+
+def documents_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in each document: counts and digest of the strict finds, and the places of all finds."""
+    def places(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["begin"].cast("string"), s["end"].cast("string"))), ",")
+
+    found = personal_data.personal_data(_table(spark, root, "documents")).withColumn("base", F.filter("spans", lambda s: s["base"]))
+    counts = [F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+              for kind in personal_data.PATTERNS]
+    return found.select("doc_id", *counts, F.sha2(places(F.col("base")), 256).alias("base_sha256"), places(F.col("spans")).alias("spans"))
+
+
+#: Publishers' sections that are barred or cleared for the corpus.
+URL_RULES = [url_filters.Rule("block", "net", "/"), url_filters.Rule("allow", "example.net", "/en/"),
+             url_filters.Rule("block", "example.com", "/de/"), url_filters.Rule("allow", "org", "/fr/")]
+
+
+def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each page's url may be used, by rules that also hold for its aliases."""
+    return url_filters.filtered(_table(spark, root, "pages"), URL_RULES)
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages to compressed web archives and list the records read back from them."""
+    pages, path = _table(spark, root, "pages"), scratch_path(spark, "archives")
+    web_archives.write_archives(pages, path)
+    kind = dict(pages.dtypes)["page_id"]
+    records = web_archives.read_archives(spark.read.parquet(path), payloads=False)
+    broken = F.raise_error(F.concat(F.lit("unreadable record in "), "path", F.lit(": "), "problem"))
+    return records.select(F.when(F.col("problem").isNotNull(), broken.cast("string")).when(F.col("page") != "", F.col("page")).cast(kind).alias("page_id"),
+                          "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast(kind).alias("refers_to"))
+
+
+def documents_without_repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """What remains of each document without the strings of 400 bytes that occur more than once."""
+    found = repeated_bytes.without_repeated_bytes(_table(spark, root, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("bigint").alias("n_spans"), "kept_sha256")
