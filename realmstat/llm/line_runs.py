@@ -1,7 +1,7 @@
 """Repeated runs of lines, found by winnowing over line hashes.
 
-A run is the shortest stretch of whole lines, from any line on, that holds ``min_chars`` characters. The least line
-hash of each run is its fingerprint, so two equal runs always share one. Runs whose fingerprint occurs once are
+A run is the shortest stretch of whole lines, from any line on or up to any line, that holds ``min_chars``
+characters. The least line hash of each run is its fingerprint, so two equal runs always share one. Runs whose fingerprint occurs once are
 done. The others are compared whole, and every occurrence after the first is deleted; overlapping runs add up to
 the full length of a repeated passage. All of it is DataFrame work.
 """
@@ -32,12 +32,17 @@ def repeated_lines(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
             .select("doc_id", "text_key", "row", "line", F.xxhash64("content").alias("hash"),
                     F.length("content").cast("bigint").alias("size")))
     in_order = Window.partitionBy("row").orderBy("line")
+    # runs that begin at a line reach ahead, runs that end at it reach back; together they cover a passage to both ends
     ahead = Window.partitionBy("row").orderBy("before").rangeBetween(Window.currentRow, min_chars - 1)
-    runs = (rows.withColumn("before", F.sum("size").over(in_order) - F.col("size"))
-            .select("doc_id", "text_key", "line", F.sum("size").over(ahead).alias("chars"), F.min("hash").over(ahead).alias("print"),
-                    F.max("line").over(ahead).alias("last"), F.collect_list("hash").over(ahead).alias("hashes"))
-            .where(F.col("chars") >= min_chars)
-            .select("print", F.xxhash64("hashes").alias("run"), F.struct("doc_id", "text_key", "line").alias("place"), "last"))
+    back = Window.partitionBy("row").orderBy("after").rangeBetween(1 - min_chars, Window.currentRow)
+    runs = (rows.withColumn("after", F.sum("size").over(in_order)).withColumn("before", F.col("after") - F.col("size"))
+            .select("doc_id", "text_key", *(F.struct(
+                F.sum("size").over(w).alias("chars"), F.min("hash").over(w).alias("print"), F.min("line").over(w).alias("line"),
+                F.max("line").over(w).alias("last"), F.xxhash64(F.collect_list("hash").over(w)).alias("run")).alias(name)
+                for name, w in (("ahead", ahead), ("back", back))))
+            .select("doc_id", "text_key", F.explode(F.array("ahead", "back")).alias("r"))
+            .select("doc_id", "text_key", "r.*").where(F.col("chars") >= min_chars)
+            .select("print", "run", F.struct("doc_id", "text_key", "line").alias("place"), "last"))
     shared = runs.groupBy("print").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("print")
     candidates = runs.join(shared, "print", "left_semi")
     first = (candidates.groupBy("run").agg(F.min("place").alias("first"), F.max("place").alias("final"))

@@ -125,16 +125,21 @@ def _wanted_sets(size: int, bitmap: np.ndarray):
     return run
 
 
+def _linked(left: np.ndarray, right: np.ndarray, percent: int) -> bool:
+    both = np.concatenate([left, right])
+    both.sort(kind="stable")
+    shared = int(np.count_nonzero(both[1:] == both[:-1]))
+    return 100 * shared >= percent * (len(both) - shared)
+
+
+def _shingles(column: pa.Array) -> list[np.ndarray]:
+    return [np.frombuffer(value.as_buffer(), dtype=np.uint64) for value in column]
+
+
 def _confirm(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            linked = []
-            for left, right in zip(batch["left"], batch["right"]):
-                one, other = (np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in (left, right))
-                both = np.concatenate([one, other])
-                both.sort(kind="stable")
-                shared = int(np.count_nonzero(both[1:] == both[:-1]))
-                linked.append(100 * shared >= percent * (len(both) - shared))
+            linked = [_linked(*pair, percent) for pair in zip(_shingles(batch["left"]), _shingles(batch["right"]))]
             yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], names=["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
     return run
@@ -147,7 +152,11 @@ def _most_for_samples(samples: int, percent: int) -> int:
 
 
 def _compare_blocks(samples: int, percent: int):
-    """Compare the members of two blocks of a bucket by their sketches; see :func:`near_duplicate_groups`."""
+    """Find links that join the groups of a bucket, among the members of one or two blocks.
+
+    Sketches sort out most pairs, full sets decide on the others. A pair that earlier links have joined is not
+    looked at, so there are fewer links than members.
+    """
     words = SKETCH_BITS // 64
 
     def run(table: pa.Table) -> pa.Table:
@@ -155,10 +164,11 @@ def _compare_blocks(samples: int, percent: int):
             return table[name].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
 
         node, group, size, block = (table[c].to_numpy() for c in ("node", "component", "n_shingles", "block"))
+        group, sets = group.copy(), _shingles(table["shingles"].combine_chunks())
         bands, sketch, band = matrix("bands"), matrix("sketch").view(np.uint64), table["band"][0].as_py()
         place = int(np.flatnonzero(bands[0] == band)[0])
         same_block = block.min() == table["high"][0].as_py() or table["low"][0].as_py() == table["high"][0].as_py()
-        pairs = [np.empty((0, 2), dtype=np.int64)]
+        links = []
         for i in range(len(node)):
             other = np.flatnonzero((group != group[i]) & (node > node[i]) & ((block != block[i]) | same_block))
             # a pair is compared only in the first bucket that it shares
@@ -167,9 +177,11 @@ def _compare_blocks(samples: int, percent: int):
             total = (size[other] + size[i]).astype(float)
             most = _most_differing(total * (100 - percent) / (100 + percent), SET_BITS)
             other = other[(odd[:, :words].sum(axis=1) <= _most_for_samples(samples, percent)) & (odd[:, words:].sum(axis=1) <= most)]
-            pairs.append(np.stack([np.full(len(other), node[i]), node[other]], axis=1))
-        found = np.concatenate(pairs)
-        return pa.table({"a": found[:, 0], "b": found[:, 1]})
+            for j in other:
+                if group[i] != group[j] and _linked(sets[i], sets[j], percent):
+                    links.append((node[i], node[j]))
+                    group[group == group[j]] = group[i]
+        return pa.table([pa.array([link[k] for link in links], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
     return run
 
@@ -212,20 +224,19 @@ def near_duplicate_groups(docs: DataFrame, *, doc_id: str = "doc_id", text: str
     differing = sum((F.bit_count(F.get("one", F.lit(i)).bitwiseXOR(F.get("other", F.lit(i))))
                      for i in range(SKETCH_BITS // 64)), F.lit(0))
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        """The pairs ``a, b`` that are links on their full sets."""
-        likely = (pairs.join(sketches.select(F.col("node").alias("a"), F.col("sketch").alias("one")), "a")
-                  .join(sketches.select(F.col("node").alias("b"), F.col("sketch").alias("other")), "b")
-                  .where(differing <= _most_for_samples(bands * rows, percent)).select("a", "b").checkpoint())
-        wanted = key_bitmap(likely.select(F.explode(F.array("a", "b")).alias("node")), "node")
-        sets = (texts.mapInArrow(_wanted_sets(shingle, wanted), "node bigint, shingles binary")
+    def full_sets(wanted: DataFrame) -> DataFrame:
+        """The shingles of the wanted nodes, and perhaps of a few others."""
+        return (texts.mapInArrow(_wanted_sets(shingle, key_bitmap(wanted, "node")), "node bigint, shingles binary")
                 .dropDuplicates(["node"]))
-        return (likely.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a")
-                .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b")
-                .mapInArrow(_confirm(percent), "a bigint, b bigint"))
 
-    links = confirmed(members.where(F.col("node") != F.col("pivot"))
-                      .select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()).checkpoint()
+    pairs = members.where(F.col("node") != F.col("pivot")).select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
+    likely = (pairs.join(sketches.select(F.col("node").alias("a"), F.col("sketch").alias("one")), "a")
+              .join(sketches.select(F.col("node").alias("b"), F.col("sketch").alias("other")), "b")
+              .where(differing <= _most_for_samples(bands * rows, percent)).select("a", "b").checkpoint())
+    sets = full_sets(likely.select(F.explode(F.array("a", "b")).alias("node")))
+    links = (likely.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a")
+             .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b")
+             .mapInArrow(_confirm(percent), "a bigint, b bigint").checkpoint())
     groups = connected_components(links)
 
     # buckets that still hold several groups: compare their members with one another, in blocks
@@ -234,14 +245,15 @@ def near_duplicate_groups(docs: DataFrame, *, doc_id: str = "doc_id", text: str
                                         F.count(F.lit(1)).alias("members"))
              .where("least < most and members > 2")
              .select("band", F.ceil(F.col("members") / BLOCK_MEMBERS).cast("int").alias("blocks")))
-    blocks = (placed.select("band", "node", "component").join(mixed, "band")
+    left = placed.select("band", "node", "component").join(mixed, "band").checkpoint()
+    blocks = (left
               .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
               .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .select("band", "node", "component", "block", F.least("block", "with").alias("low"),
                       F.greatest("block", "with").alias("high"))
-              .join(nodes.select("node", "n_shingles", "bands", "sketch"), "node"))
-    more = confirmed(blocks.groupBy("band", "low", "high")
-                     .applyInArrow(_compare_blocks(bands * rows, percent), "a bigint, b bigint"))
+              .join(nodes.select("node", "n_shingles", "bands", "sketch"), "node").join(full_sets(left), "node"))
+    more = (blocks.groupBy("band", "low", "high")
+            .applyInArrow(_compare_blocks(bands * rows, percent), "a bigint, b bigint"))
     groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
 
     ids = (signed.groupBy("node").agg(F.min("doc_id").alias("least")).join(groups, "node", "left")
