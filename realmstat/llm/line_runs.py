@@ -26,7 +26,8 @@ def repeated_lines(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
     repeat both id and text count as one.
     """
     rows = (docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(F.col(text)).alias("text_key"),
-                        F.monotonically_increasing_id().alias("row"), F.posexplode(_lines(F.col(text))).alias("line", "content"))
+                        F.monotonically_increasing_id().alias("row"), F.col(text).alias("text"))
+            .select("doc_id", "text_key", "row", F.posexplode(_lines(F.col("text"))).alias("line", "content"))
             .select("doc_id", "text_key", "row", "line", F.trim("content").alias("content"))
             .where(F.length("content") > 0)
             .select("doc_id", "text_key", "row", "line", F.xxhash64("content").alias("hash"),

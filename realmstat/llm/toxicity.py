@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from realmstat.llm import text as tx
 
 #: Labelled documents used for training, and the length in characters up to which they are.
-SAMPLE = 10_000
+SAMPLE = 6_000
 SAMPLE_CHARS = 20_000
 PREFIXES = (4, 5, 6, 7)
 BUCKETS = 1 << 18
@@ -45,6 +45,13 @@ class Field:
     slope: float = 1.0
     offset: float = 0.0
 
+    def emission(self, features: np.ndarray) -> np.ndarray:
+        """Each token's sum of weights."""
+        total = self.weights[features[0]]
+        for kind in features[1:]:
+            total += self.weights[kind]
+        return total
+
     def marginals(self, emission: np.ndarray, first: np.ndarray) -> np.ndarray:
         """Each token's chance of being toxic. ``first``: the texts' first tokens, with the end.
 
@@ -107,13 +114,15 @@ def _tagged(features: np.ndarray, first: np.ndarray, toxic: np.ndarray) -> np.nd
     counted = np.zeros(len(toxic), dtype=bool)
     counted[np.unique(least, return_index=True)[1]] = True
     use = counted[text]
-    seen = np.unique((text[use] * BUCKETS + features[:, use]).reshape(-1))
-    inside = toxic[seen // BUCKETS]
-    bad = np.bincount(seen[inside] % BUCKETS, minlength=BUCKETS)
-    good = np.bincount(seen[~inside] % BUCKETS, minlength=BUCKETS)
+    bad, good = np.zeros(BUCKETS), np.zeros(BUCKETS)
+    for kind in features:  # one after the other, to need less memory
+        seen = np.unique(text[use] * BUCKETS + kind[use])
+        inside = toxic[seen // BUCKETS]
+        bad += np.bincount(seen[inside] % BUCKETS, minlength=BUCKETS)
+        good += np.bincount(seen[~inside] % BUCKETS, minlength=BUCKETS)
     share = (bad + 0.5) / ((toxic & counted).sum() + 1) / ((good + 0.5) / ((~toxic & counted).sum() + 1))
     marks = (bad >= max(4, 0.01 * (toxic & counted).sum())) & (share >= 20)
-    return marks[features].any(axis=0) & toxic[text]
+    return np.logical_or.reduce([marks[kind] for kind in features]) & toxic[text]
 
 
 def _fit_field(features: np.ndarray, tags: np.ndarray) -> Field:
@@ -165,8 +174,8 @@ def train(texts: pa.Array, toxic: np.ndarray) -> Field | None:
         parts.append(found.astype(np.int32))
         first.append(begins[1:] + first[-1][-1])
     features, begins = np.concatenate(parts, axis=1), np.concatenate(first)
-    field = _fit_field(features, _tagged(features.astype(np.int64), begins, toxic))
-    evidence = field.evidence(field.marginals(field.weights[features].sum(axis=0), begins), begins)
+    field = _fit_field(features, _tagged(features, begins, toxic))
+    evidence = field.evidence(field.marginals(field.emission(features), begins), begins)
     # one-dimensional logistic regression by Newton's method; the small penalty keeps separable labels finite
     design, solution = np.stack([np.ones_like(evidence), evidence]), np.zeros(2)
     for _ in range(30):
@@ -208,10 +217,7 @@ def _score(field: Field | None, keep_clean: bool):
                     found += [[]] * (stop - row)
                     continue
                 features, starts, ends, first = _features(data, offsets, powers)
-                emission = field.weights[features[0]]
-                for kind in features[1:]:
-                    emission += field.weights[kind]
-                chance = field.marginals(emission, first)
+                chance = field.marginals(field.emission(features), first)
                 scores.append(field.score(field.evidence(chance, first)))
                 if not keep_clean:
                     bad = np.flatnonzero(chance >= 0.5)
