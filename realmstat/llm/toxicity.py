@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from realmstat.llm import text as tx
 
 #: Labelled documents used for training, and the length in characters up to which they are.
-SAMPLE = 6_000
+SAMPLE = 4_000
 SAMPLE_CHARS = 20_000
 PREFIXES = (4, 5, 6, 7)
 BUCKETS = 1 << 18
@@ -131,7 +131,7 @@ def _fit_field(features: np.ndarray, tags: np.ndarray) -> Field:
     windows = np.arange(count * _WINDOW).reshape(count, _WINDOW)
     tagged = tags[windows].any(axis=1)
     rest = np.flatnonzero(~tagged)
-    chosen = np.concatenate([np.flatnonzero(tagged), rest[::max(1, len(rest) // 40_000)]])
+    chosen = np.concatenate([np.flatnonzero(tagged), rest[::max(1, len(rest) // 12_000)]])
     tokens = windows[chosen].T
     found, truth = features[:, tokens], tags[tokens].astype(float)
     importance = np.where(tagged[chosen], 1.0, len(rest) / max(1, len(chosen) - tagged.sum()))
