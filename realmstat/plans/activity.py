@@ -21,7 +21,7 @@ def match_sequences(events: DataFrame, steps: Sequence[Sequence[str]], within: d
     """Detect ordered step sequences per key with an ordered fold.
 
     ``events`` has (key, ts, action_id, symbol).  A symbol equal to the
-    previous step's is ignored (no immediate repeat).  A timeout (more than
+    previous step's resets the sequence.  A timeout (more than
     ``within`` since step 1) resets and the event is retried as step 1; a
     mismatch resets and is not retried.
     """
@@ -50,7 +50,7 @@ def match_sequences(events: DataFrame, steps: Sequence[Sequence[str]], within: d
             return state
         idx, start, last, first_id = state
         if r.symbol == last:
-            return state
+            return None
         if r.symbol in step_sets[idx]:
             if idx + 1 == len(step_sets):
                 out.append((r.key, start, r.ts_us, first_id, r.action_id))
@@ -252,7 +252,7 @@ r as (
   union all
   select character_id, rn, us, action_id, symbol,
     case when fresh then (case when symbol = 'attack' then 1 else 0 end)
-         when symbol = last then step
+         when symbol = last then 0
          when step = 1 and symbol in ('skill_combo', 'hit') then 2
          else 0 end,
     case when fresh then us when symbol = last then start else start end,

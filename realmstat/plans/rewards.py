@@ -150,17 +150,16 @@ def quest_kill_progress(spark: SparkSession, root: str,
                             F.col("kills").cast("bigint"), "met")
 
 
-SIEGE_TICK_GAP = dt.timedelta(minutes=2)
 SIEGE_MINIMUM = dt.timedelta(minutes=1)
 
 
-def siege_participation_time(spark: SparkSession, root: str, max_gap: dt.timedelta = SIEGE_TICK_GAP,
+def siege_participation_time(spark: SparkSession, root: str,
                              minimum: dt.timedelta = SIEGE_MINIMUM) -> DataFrame:
     """Participation seconds per character in each weekly siege, from tracking ticks.
 
-    Ticks are the character's actions during the siege phase.  The gap after
-    a tick counts if the next tick follows within ``max_gap``; a participant
-    is eligible at ``minimum`` or more.
+    Ticks are the character's actions during the siege phase.  The time up to
+    the next tick counts, however long it is; a participant is eligible at
+    ``minimum`` or more.
     """
     actions = read_table(spark, root, "player_actions").select("action_id", "character_id", "ts").dropDuplicates(
         ["action_id"])
@@ -168,8 +167,7 @@ def siege_participation_time(spark: SparkSession, root: str, max_gap: dt.timedel
     ticks = tagged.select("character_id", "ts", F.col("phase_start").alias("siege_start")).distinct()
     w = Window.partitionBy("character_id", "siege_start").orderBy("ts")
     gap = F.unix_micros(F.lead("ts").over(w)) - F.unix_micros("ts")
-    max_us = int(max_gap.total_seconds() * 1_000_000)
-    with_gap = ticks.withColumn("_gap", F.when(gap <= max_us, gap).otherwise(0))
+    with_gap = ticks.withColumn("_gap", F.coalesce(gap, F.lit(0)))
     out = with_gap.groupBy("character_id", "siege_start").agg(
         F.count(F.lit(1)).alias("ticks"), (F.sum("_gap") / 1_000_000).alias("seconds"))
     return out.withColumn("eligible", F.col("seconds") >= minimum.total_seconds())
@@ -391,8 +389,8 @@ s as (
   from s
 )
 select character_id, siege_start, count(*) as ticks,
-  sum(case when gap <= 120000000 then gap else 0 end) / 1000000 as seconds,
-  sum(case when gap <= 120000000 then gap else 0 end) / 1000000 >= 60 as eligible
+  sum(coalesce(gap, 0)) / 1000000 as seconds,
+  sum(coalesce(gap, 0)) / 1000000 >= 60 as eligible
 from g group by all
 """
 

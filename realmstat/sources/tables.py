@@ -75,11 +75,10 @@ def stream_table(spark: SparkSession, root: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read export ``name`` from folder ``root`` as a file stream.
 
-    New files named ``name.parquet`` or ``name*.parquet`` landing in the folder
-    become new micro-batches.
+    The table may be a single file or a folder of part files. New part files, and new files or folders named
+    ``name*.parquet``, become new micro-batches.
     """
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(root)
+    return reader.parquet(f"{root.rstrip('/')}/{name}*.parquet")

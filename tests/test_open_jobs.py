@@ -25,7 +25,7 @@ def test_sequences_reset_rules(spark):
     df = spark.createDataFrame(ev, "key long, ts timestamp, action_id long, symbol string")
     got = sorted((r.key, r.first_action_id, r.last_action_id)
                  for r in activity.match_sequences(df, [("a",), ("b", "c"), ("d",)], dt.timedelta(seconds=3)).collect())
-    assert got == [(1, 1, 4), (2, 7, 9), (3, 11, 13)]
+    assert got == [(2, 7, 9), (3, 11, 13)]  # the repeated first step resets key 1
 
 
 def test_collection_diff_set_semantics(spark):
