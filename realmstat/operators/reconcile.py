@@ -118,8 +118,8 @@ def cascade_match(targets: DataFrame, refs: DataFrame) -> DataFrame:
     """Link refs to targets by id, else by number, else by name (record linkage).
 
     Both sides have (id, number, name, neutral_text).  A fallback key must be
-    unique on both sides, and refs already matched by id are not offered to
-    it.  Matches whose neutral text changed are counted as skipped.  Returns
+    unique among all targets and among the refs left over; targets already
+    matched are not offered to it.  Matches whose neutral text changed are counted as skipped.  Returns
     (ref_id, target_id, matched_by, skipped).
     """
     t = targets.select(F.col("id").alias("target_id"), F.col("number").alias("t_number"),
@@ -128,19 +128,18 @@ def cascade_match(targets: DataFrame, refs: DataFrame) -> DataFrame:
                     F.col("name").alias("r_name"), F.col("neutral_text").alias("r_text"))
     by_id = r.join(t, r["ref_id"] == t["target_id"], "inner").withColumn("matched_by", F.lit("id"))
     rest_r = r.join(by_id.select("ref_id"), "ref_id", "left_anti")
-    rest_t = t.join(by_id.select("target_id"), "target_id", "left_anti")
 
     def unique(df, col):
         return df.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(col))).filter(
             (F.col("_n") == 1) & F.col(col).isNotNull()).drop("_n")
 
-    by_number = unique(rest_r, "r_number").join(unique(rest_t, "t_number"),
-                                                F.col("r_number") == F.col("t_number")).withColumn(
+    free = unique(t, "t_number").join(by_id.select("target_id"), "target_id", "left_anti")
+    by_number = unique(rest_r, "r_number").join(free, F.col("r_number") == F.col("t_number")).withColumn(
         "matched_by", F.lit("number"))
     rest_r2 = rest_r.join(by_number.select("ref_id"), "ref_id", "left_anti")
-    rest_t2 = rest_t.join(by_number.select("target_id"), "target_id", "left_anti")
-    by_name = unique(rest_r2, "r_name").join(unique(rest_t2, "t_name"),
-                                             F.col("r_name") == F.col("t_name")).withColumn(
+    free = unique(t, "t_name").join(by_id.select("target_id").unionByName(by_number.select("target_id")),
+                                    "target_id", "left_anti")
+    by_name = unique(rest_r2, "r_name").join(free, F.col("r_name") == F.col("t_name")).withColumn(
         "matched_by", F.lit("name"))
     cols = ["ref_id", "target_id", "matched_by",
             (~F.col("r_text").eqNullSafe(F.col("t_text"))).alias("skipped")]

@@ -129,7 +129,7 @@ def scope_changes(spark: SparkSession, root: str, tick: dt.timedelta = TICK, rad
 
 
 MASTER_SKILL_FIRST = 300
-MASTER_SKILL_COUNT = 180
+MASTER_SKILL_COUNT = 260
 SKILLS_PER_ROOT = 20
 SKILLS_PER_RANK = 4
 PREREQUISITE_LEVEL = 10
@@ -141,7 +141,7 @@ CLASSES = ("Blade Warden", "Storm Herald", "Grave Summoner", "Sky Archer", "Rune
 def skill_tree(spark: SparkSession) -> tuple[DataFrame, DataFrame]:
     """The master skill tree by rule: (skill, root, rank, class_name, points) and prerequisites.
 
-    Skills 300..479 form roots of 20 skills and ranks of 4; root r belongs
+    Skills 300..559 form roots of 20 skills and ranks of 4; root r belongs
     to class r mod 7.  A skill needs the skill four numbers below it (same
     root, previous rank) as a listed prerequisite when its position in the
     rank is 0.
@@ -162,9 +162,9 @@ def unlockable_skills(learned: DataFrame, chars: DataFrame, tree: DataFrame, pre
     """Skills each character may learn next.
 
     The class must qualify, unspent points must cover the skill, *any* skill
-    of the previous rank in the same root must be known (left semi join), and
-    *all* listed prerequisites must be at level 10 or more (left anti join on
-    the unmet ones).
+    of the previous rank in the same root must be at level 10 or more (left
+    semi join), and so must *all* listed prerequisites (left anti join on the
+    unmet ones).
     """
     spent = learned.groupBy("character_id").agg(F.sum("level").alias("spent"))
     budget = chars.join(spent, "character_id", "left").select(
@@ -172,7 +172,7 @@ def unlockable_skills(learned: DataFrame, chars: DataFrame, tree: DataFrame, pre
     known = learned.join(F.broadcast(tree), "skill_number").select("character_id", "skill_number", "root", "rank", "level")
     cand = budget.join(F.broadcast(tree), "class_name").filter(F.col("points") <= F.col("free"))
     cand = cand.join(known.select("character_id", "skill_number"), ["character_id", "skill_number"], "left_anti")
-    prev_rank = known.select("character_id", "root", (F.col("rank") + 1).alias("rank")).distinct()
+    prev_rank = known.filter(F.col("level") >= PREREQUISITE_LEVEL).select("character_id", "root", (F.col("rank") + 1).alias("rank")).distinct()
     first_rank = cand.filter(F.col("rank") == 1)
     later = cand.filter(F.col("rank") > 1).join(prev_rank, ["character_id", "root", "rank"], "left_semi")
     cand = first_rank.unionByName(later)
@@ -213,7 +213,7 @@ with tree as (
     ['Blade Warden', 'Storm Herald', 'Grave Summoner', 'Sky Archer', 'Rune Caller', 'Iron Duelist',
      'Thorn Lancer'][((s - 300) // 20) % 7 + 1] as class_name,
     ((s - 300) % 20) // 4 + 1 as points
-  from range(300, 480) t(s)
+  from range(300, 560) t(s)
 ), pre as (select skill_number, skill_number - 4 as required_skill from tree
            where rank > 1 and (skill_number - 300) % 4 = 0),
 l as (select c.character_id, x.skill_number, x.level from characters c, unnest(c.learned_skills) as t(x)),
@@ -227,7 +227,7 @@ budget as (
   where t.points <= b.free
     and not exists (select 1 from known k where k.character_id = b.character_id and k.skill_number = t.skill_number)
     and (t.rank = 1 or exists (select 1 from known k where k.character_id = b.character_id and k.root = t.root
-                               and k.rank = t.rank - 1))
+                               and k.rank = t.rank - 1 and k.level >= 10))
 )
 select * from cand c
 where not exists (

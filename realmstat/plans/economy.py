@@ -31,7 +31,7 @@ def _round_price(p: Column) -> Column:
 def item_prices(items: DataFrame, catalog: DataFrame, vendor_discount: bool = True) -> DataFrame:
     """Buy, sell and repair value per item by the price rules.
 
-    Valued items (catalog value) cost value^2 x 10 div 12; potions then double
+    Scrolls and pets cost their catalog value.  Other valued items cost value^2 x 10 div 12; potions then double
     per level, floor to 10 and multiply by the stack count.  Accessories cost
     d^3 + 100, gear (d + 40) d^2 div 8 + 100, wings 11 (d + 40) d^2 + 40M, with
     d = drop level + 3 x level (+25 if excellent).  Modifiers follow in order,
@@ -57,6 +57,7 @@ def item_prices(items: DataFrame, catalog: DataFrame, vendor_discount: bool = Tr
     wings_cost = 11 * (d + 40) * d * d + 40_000_000
     acc_cost = d * d * d + 100
     price = (F.when(kind == "potion", F.when(valued, potion).otherwise(F.lit(0)))
+             .when(valued & kind.isin("scroll", "pet"), F.col("value"))
              .when(valued & ~kind.isin(*GEAR, "wings", "accessory"), base_valued)
              .when(kind == "accessory", acc_cost).when(kind == "wings", wings_cost)
              .when(kind.isin(*GEAR), gear_cost).otherwise(F.lit(0))).cast("decimal(38,0)")
@@ -367,6 +368,7 @@ with j as (
   select *, case
     when kind = 'potion' then case when valued then floor(bv * pow(2, item_level) / 10) * 10 * greatest(durability, 1)
                                    else 0 end
+    when valued and kind in ('scroll', 'pet') then value
     when valued and not gear and kind not in ('wings', 'accessory') then bv
     when kind = 'accessory' then dd * dd * dd + 100
     when kind = 'wings' then 11 * (dd + 40) * dd * dd + 40000000

@@ -85,12 +85,14 @@ def relationship_layers(rules: Sequence[tuple]) -> list[list[tuple]]:
 def derive_attributes(values: DataFrame, rules: Sequence[tuple] = RELATIONSHIPS) -> DataFrame:
     """Evaluate the dependency graph for all entities, one broadcast join per layer.
 
-    ``values`` is (entity, attribute, value).  Each rule turns its input (0
+    ``values`` is (entity, attribute, value), or elements with their ``kind``
+    too.  Each rule turns its input (0
     if missing) into an element of its target: multiply, add, power, reverse
     power, maximum or minimum with a constant or another attribute.  The
-    targets of a layer are composed from their elements and join the values.
+    targets of a layer are composed from these and their own elements.
     """
-    current = values
+    own = values if "kind" in values.columns else values.withColumn("kind", F.lit("raw"))
+    current = compose_attributes(own)
     for layer in relationship_layers(rules):
         layer_rules = F.array(*[F.struct(
             F.lit(t).alias("target"), F.lit(i).alias("input"), F.lit(o).alias("op"),
@@ -108,7 +110,8 @@ def derive_attributes(values: DataFrame, rules: Sequence[tuple] = RELATIONSHIPS)
                  .when(op == "power", F.pow(x, operand)).when(op == "reverse_power", F.pow(operand, x))
                  .when(op == "maximum", F.greatest(x, operand)).when(op == "minimum", F.least(x, operand)))
         elements = per.select("entity", F.col("target").alias("attribute"), "kind", value.alias("value"))
-        composed = compose_attributes(elements)
+        composed = compose_attributes(elements.unionByName(
+            own.filter(F.col("attribute").isin(sorted({r[0] for r in layer}))).select(*elements.columns)))
         current = current.join(composed.select("entity", "attribute"), ["entity", "attribute"], "left_anti"
                                ).unionByName(composed)
     return current
@@ -121,8 +124,7 @@ def attribute_dependency_eval(spark: SparkSession, root: str,
     items = read_table(spark, root, "inventory_items").join(
         chars.select(F.col("character_id").alias("owner_character_id")), "owner_character_id", "left_semi")
     elements = stat_elements(chars).unionByName(item_elements(items, read_table(spark, root, "item_catalog")).drop("source"))
-    base = compose_attributes(elements)
-    derived = derive_attributes(base, rules)
+    derived = derive_attributes(elements, rules)
     return derived.select(F.col("entity").alias("character_id"), "attribute", "value")
 
 
@@ -311,7 +313,8 @@ v1 as (
          else coalesce(sum(value) filter (where kind = 'raw'), 0) + coalesce(max(value) filter (where kind = 'maximum'), 0)
     end * coalesce(product(value) filter (where kind = 'multiplier'), 1)
     + coalesce(sum(value) filter (where kind = 'final'), 0) as value
-  from v1 group by entity, attribute
+  from (select * from v1 union all select * from el where attribute in (select attribute from v1))
+  group by entity, attribute
 ), cur1 as (
   select * from compose where attribute not in ('max_health', 'max_mana', 'defense', 'damage_min', 'skill_rate')
   union all select * from c1
@@ -331,7 +334,8 @@ v1 as (
          else coalesce(sum(value) filter (where kind = 'raw'), 0) + coalesce(max(value) filter (where kind = 'maximum'), 0)
     end * coalesce(product(value) filter (where kind = 'multiplier'), 1)
     + coalesce(sum(value) filter (where kind = 'final'), 0) as value
-  from v2 group by entity, attribute
+  from (select * from v2 union all select * from el where attribute in (select attribute from v2))
+  group by entity, attribute
 )
 select entity as character_id, attribute, value from cur1
 where attribute not in ('damage_max', 'health_regen', 'mana_shield')

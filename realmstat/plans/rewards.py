@@ -95,8 +95,9 @@ def party_experience(spark: SparkSession, root: str, base_experience: Column | N
     return shared.select("action_id", "character_id", "experience").unionByName(solo)
 
 
-# Money lost on death by money held: (minimum money, percent lost).
-MONEY_LOSS_TIERS = ((0, 0), (10_000, 2), (1_000_000, 4), (100_000_000, 6))
+# Money lost on death by level: (minimum level, percent lost); masters lose one fixed share.
+MONEY_LOSS_TIERS = ((10, 1), (150, 2), (220, 3))
+MASTER_MONEY_LOSS = 4
 # Experience lost on death by level: (minimum level, percent of the level's span).
 EXPERIENCE_LOSS_TIERS = ((1, 0), (11, 1), (151, 2), (221, 3), (331, 4))
 COHORT_WIDTH = 50
@@ -105,13 +106,15 @@ COHORT_WIDTH = 50
 def death_losses(spark: SparkSession, root: str) -> DataFrame:
     """Money and experience lost on player deaths, totalled per level cohort.
 
-    Money lost is a tiered percentage of the victim's vault money; experience
-    lost is a tiered percentage of the span of the victim's level, never
-    taking experience below the level's threshold.
+    Money lost is a percentage of the victim's vault money by its level;
+    experience lost is a tiered percentage of the span of that level, never
+    taking experience below the level's threshold.  Characters at the highest
+    level lose no experience.
     """
     kills = player_kills(read_table(spark, root, "player_actions")).select(
         "action_id", F.col("target_id").alias("character_id"))
-    chars = read_table(spark, root, "characters").select("character_id", "account_id", "level", "experience")
+    chars = read_table(spark, root, "characters").select(
+        "character_id", "account_id", "level", "experience", "master_level")
     money = read_table(spark, root, "accounts").select("account_id", "vault_money")
     deaths = kills.join(chars, "character_id", "inner").join(money, "account_id", "left")
     thresholds = F.create_map(*[x for L in range(1, MAX_LEVEL + 2)
@@ -120,7 +123,9 @@ def death_losses(spark: SparkSession, root: str) -> DataFrame:
     span = F.element_at(thresholds, F.least(F.col("level") + 1, F.lit(MAX_LEVEL + 1))) - floor_exp
     exp_pct = tier_case(F.col("level"), EXPERIENCE_LOSS_TIERS, 0)
     exp_loss = F.least(F.floor(span * exp_pct / 100), F.greatest(F.col("experience") - floor_exp, F.lit(0)))
-    money_pct = tier_case(F.coalesce("vault_money", F.lit(0)), MONEY_LOSS_TIERS, 0)
+    exp_loss = F.when(F.col("level") >= MAX_LEVEL, F.lit(0)).otherwise(exp_loss)
+    money_pct = F.when(F.col("master_level") > 0, F.lit(MASTER_MONEY_LOSS)).otherwise(
+        tier_case(F.col("level"), MONEY_LOSS_TIERS, 0))
     money_loss = F.floor(F.coalesce("vault_money", F.lit(0)) * money_pct / 100)
     cohort = (F.floor((F.col("level") - 1) / COHORT_WIDTH) * COHORT_WIDTH + 1).cast("int")
     per = deaths.select(cohort.alias("cohort_min_level"), money_loss.alias("money_lost"),
@@ -137,17 +142,25 @@ QUEST_REQUIREMENTS = (("hunt_small", 187, 1), ("hunt_pack", 441, 2), ("cull", 48
 
 def quest_kill_progress(spark: SparkSession, root: str,
                         requirements: Sequence[tuple[str, int, int]] = QUEST_REQUIREMENTS) -> DataFrame:
-    """Monster kills per character and active quest requirement, against its minimum count."""
-    reqs = spark.createDataFrame(list(requirements), "quest string, monster_number int, required int")
+    """Monster kills per character and active quest requirement, against its minimum count.
+
+    Every character has a row for every requirement, also without any kills.
+    """
+    reqs = F.array(*[F.struct(F.lit(q).alias("quest"), F.lit(m).alias("monster_number"), F.lit(n).alias("required"))
+                     for q, m, n in requirements])
     kills = (read_table(spark, root, "player_actions")
              .filter((F.col("kind") == "kill") & ~F.coalesce("target_is_player", F.lit(False)))
              .dropDuplicates(["action_id"])
-             .select("character_id", F.expr("try_cast(target_id as int)").alias("monster_number")))
-    counted = kills.join(F.broadcast(reqs), "monster_number").groupBy(
-        "character_id", "quest", "monster_number", "required").agg(F.count(F.lit(1)).alias("kills"))
-    per_quest = counted.withColumn("met", F.col("kills") >= F.col("required"))
-    return per_quest.select("character_id", "quest", "monster_number", "required",
-                            F.col("kills").cast("bigint"), "met")
+             .select("character_id", F.expr("try_cast(target_id as int)").alias("monster_number"))
+             .filter(F.col("monster_number").isin([m for _, m, _ in requirements])))
+    counted = kills.groupBy("character_id", "monster_number").agg(F.count(F.lit(1)).alias("kills"))
+    who = (read_table(spark, root, "characters").select("character_id").unionByName(counted.select("character_id"))
+           .filter(F.col("character_id").isNotNull()).distinct())
+    per_quest = (who.select("character_id", F.explode(reqs).alias("r")).select("character_id", "r.*")
+                 .join(counted, ["character_id", "monster_number"], "left")
+                 .withColumn("kills", F.coalesce("kills", F.lit(0)).cast("bigint")))
+    return per_quest.select("character_id", "quest", "monster_number", "required", "kills",
+                            (F.col("kills") >= F.col("required")).alias("met"))
 
 
 SIEGE_MINIMUM = dt.timedelta(minutes=1)
@@ -176,37 +189,55 @@ def siege_participation_time(spark: SparkSession, root: str,
 DROP_SEED = "loot"
 
 
-def weighted_pick(candidates: DataFrame, group: str, item: str, weight: str | None, seed: str) -> DataFrame:
-    """One candidate per group: the first whose cumulative weight exceeds the group's roll.
+def weight_steps(candidates: DataFrame, group: str, item: str, weight: str | None) -> DataFrame:
+    """Each group's items with the running total of their weights, as ``steps``.
 
-    The roll is a deterministic hash of (seed, group) scaled to the group's
-    total weight; without weights every candidate weighs 1.
+    Missing and negative weights count 0.  Without weights, or if a group's
+    weights add up to 0, every item of the group weighs 1.
     """
-    w_col = F.lit(1.0) if weight is None else F.greatest(F.coalesce(F.col(weight).cast("double"), F.lit(0.0)),
+    given = F.lit(1.0) if weight is None else F.greatest(F.coalesce(F.col(weight).cast("double"), F.lit(0.0)),
                                                          F.lit(0.0))
-    c = candidates.withColumn("_w", w_col)
-    g = Window.partitionBy(group)
-    ordered = g.orderBy(item).rowsBetween(Window.unboundedPreceding, 0)
-    roll = (F.conv(F.substring(F.md5(F.concat_ws(":", F.lit(seed), F.col(group).cast("string"))), 1, 13), 16, 10)
+    whole = Window.partitionBy(group)
+    c = candidates.withColumn("_given", given).withColumn("_total", F.sum("_given").over(whole))
+    c = c.withColumn("_w", F.when(F.col("_total") > 0, F.col("_given")).otherwise(1.0))
+    upto = F.sum("_w").over(whole.orderBy(item).rowsBetween(Window.unboundedPreceding, 0))
+    return (c.withColumn("upto", upto).filter(F.col("_w") > 0)
+            .groupBy(group).agg(F.array_sort(F.collect_list(F.struct("upto", F.col(item).alias("item")))).alias("steps")))
+
+
+def picked_item(steps: Column, roll_id: Column, seed: str) -> Column:
+    """The first item whose running weight exceeds the roll, a fixed hash of (seed, roll_id) scaled to the total."""
+    roll = (F.conv(F.substring(F.md5(F.concat_ws(":", F.lit(seed), roll_id.cast("string"))), 1, 13), 16, 10)
             .cast("double") / float(16 ** 13))
-    c = (c.withColumn("_total", F.sum("_w").over(g)).withColumn("_cum", F.sum("_w").over(ordered))
-         .withColumn("_roll", roll * F.col("_total")))
-    hit = c.filter((F.col("_cum") > F.col("_roll")) & (F.col("_w") > 0))
-    first = hit.groupBy(group).agg(F.min(F.struct("_cum", item)).alias("_p"))
-    return first.select(group, F.col(f"_p.{item}").alias(item))
+    total = F.element_at(steps, -1)["upto"]
+    return F.get(F.filter(steps, lambda s: s["upto"] > roll * total), F.lit(0))["item"]
+
+
+def weighted_pick(candidates: DataFrame, group: str, item: str, weight: str | None, seed: str) -> DataFrame:
+    """One candidate per group, by cumulative weight against the group's roll."""
+    return weight_steps(candidates, group, item, weight).select(
+        group, picked_item(F.col("steps"), F.col(group), seed).alias(item))
+
+
+# What tells one drop from another.
+DROP_KEY = ("server_id", "event_ts", "character_id", "item_def_id", "item_level", "map_id", "monster_number",
+            "monster_level", "drop_group_id")
 
 
 def drop_roll(spark: SparkSession, root: str, seed: str = DROP_SEED) -> DataFrame:
-    """Pick one item per drop event from its group's listed items, weighted by catalog value."""
+    """Pick one item per drop event from its group's listed items, weighted by catalog value.
+
+    Weights are added up once per drop group; each event then only looks its roll up.
+    """
+    key = [F.unix_micros(c).cast("string") if c == "event_ts" else F.col(c).cast("string") for c in DROP_KEY]
     events = server_events(spark, root).filter(F.col("event_type") == "ItemDropped").select(
-        F.concat_ws("|", F.col("server_id").cast("string"), F.unix_micros("event_ts").cast("string"),
-                    F.col("character_id").cast("string"), F.col("item_def_id").cast("string")).alias("roll_id"),
-        "drop_group_id")
-    groups = read_table(spark, root, "drop_groups").select(
+        F.concat_ws("|", *key).alias("roll_id"), "drop_group_id")
+    listed = read_table(spark, root, "drop_groups").select(
         F.col("group_id").alias("drop_group_id"), F.explode("item_def_ids").alias("item_def_id"))
     catalog = read_table(spark, root, "item_catalog").select("item_def_id", "value")
-    candidates = events.join(groups, "drop_group_id").join(catalog, "item_def_id", "left")
-    return weighted_pick(candidates, "roll_id", "item_def_id", "value", seed)
+    steps = weight_steps(listed.join(catalog, "item_def_id", "left"), "drop_group_id", "item_def_id", "value")
+    return events.join(steps, "drop_group_id").select(
+        "roll_id", picked_item(F.col("steps"), F.col("roll_id"), seed).alias("item_def_id"))
 
 
 TAX_RATE_PERCENT = 3
@@ -288,9 +319,14 @@ QUEST_KILL_PROGRESS_SQL = """
 with r as (select * from (values ('hunt_small', 187, 1), ('hunt_pack', 441, 2), ('cull', 483, 3),
            ('sweep', 267, 2), ('boss_trail', 572, 1)) t(quest, monster_number, required)),
 k as (select distinct action_id, character_id, try_cast(target_id as int) as monster_number
-      from player_actions where kind = 'kill' and not coalesce(target_is_player, false))
-select k.character_id, r.quest, r.monster_number, r.required, count(*) as kills, count(*) >= r.required as met
-from k join r using (monster_number) group by k.character_id, r.quest, r.monster_number, r.required
+      from player_actions where kind = 'kill' and not coalesce(target_is_player, false)),
+n as (select character_id, monster_number, count(*) as kills from k group by all),
+who as (select character_id from characters union select character_id from k join r using (monster_number))
+select who.character_id, r.quest, r.monster_number, r.required, coalesce(n.kills, 0) as kills,
+  coalesce(n.kills, 0) >= r.required as met
+from who cross join r
+left join n on n.character_id = who.character_id and n.monster_number = r.monster_number
+where who.character_id is not null
 """
 
 
@@ -298,7 +334,7 @@ DEATH_LOSSES_SQL = """
 with k as (select distinct action_id, target_id as character_id from player_actions
            where kind = 'kill' and target_is_player),
 d as (
-  select c.level, c.experience, coalesce(a.vault_money, 0) as money
+  select c.level, c.experience, c.master_level, coalesce(a.vault_money, 0) as money
   from k join characters c using (character_id) left join accounts a on a.account_id = c.account_id
 ), t as (
   select *,
@@ -309,12 +345,14 @@ d as (
         * (least(level + 1, 401) - 256) * (least(level + 1, 401) - 256) else 0 end as t1,
     case when level >= 331 then 4 when level >= 221 then 3 when level >= 151 then 2 when level >= 11 then 1
          else 0 end as ep,
-    case when money >= 100000000 then 6 when money >= 1000000 then 4 when money >= 10000 then 2 else 0 end as mp
+    case when master_level > 0 then 4 when level >= 220 then 3 when level >= 150 then 2 when level >= 10 then 1
+         else 0 end as mp
   from d
 )
 select ((level - 1) // 50 * 50 + 1)::int as cohort_min_level, count(*) as deaths,
   sum(floor(money * mp / 100))::bigint as money_lost,
-  sum(least(floor((t1 - t0) * ep / 100), greatest(experience - t0, 0)))::bigint as experience_lost
+  sum(case when level >= 400 then 0
+           else least(floor((t1 - t0) * ep / 100), greatest(experience - t0, 0)) end)::bigint as experience_lost
 from t group by all
 """
 
@@ -398,21 +436,28 @@ from g group by all
 DROP_ROLL_SQL = f"""
 with e as ({SERVER_EVENT_INGEST_SQL}),
 ev as (
-  select concat_ws('|', server_id::varchar, epoch_us(event_ts)::varchar,
-                   character_id::varchar, item_def_id::varchar) as roll_id, drop_group_id
+  select row_number() over () as n, drop_group_id,
+    concat_ws('|', server_id::varchar, epoch_us(event_ts)::varchar, character_id::varchar, item_def_id::varchar,
+              item_level::varchar, map_id::varchar, monster_number::varchar, monster_level::varchar,
+              drop_group_id::varchar) as roll_id
   from e where event_type = 'ItemDropped'
 ), g as (select group_id as drop_group_id, unnest(item_def_ids) as item_def_id from drop_groups),
 c as (
-  select ev.roll_id, g.item_def_id, greatest(coalesce(cat.value::double, 0.0), 0.0) as w
-  from ev join g using (drop_group_id) left join item_catalog cat using (item_def_id)
+  select g.drop_group_id, g.item_def_id, greatest(coalesce(cat.value::double, 0.0), 0.0) as given
+  from g left join item_catalog cat using (item_def_id)
+), v as (select *, case when sum(given) over (partition by drop_group_id) > 0 then given else 1.0 end as w from c),
+s as (
+  select *, sum(w) over (partition by drop_group_id) as total,
+    sum(w) over (partition by drop_group_id order by item_def_id
+                 rows between unbounded preceding and current row) as cum
+  from v
 ), r as (
-  select *, sum(w) over (partition by roll_id) as total,
-    sum(w) over (partition by roll_id order by item_def_id rows between unbounded preceding and current row) as cum,
-    ('0x' || substr(md5(concat_ws(':', 'loot', roll_id)), 1, 13))::bigint::double / 4503599627370496.0 as roll
-  from c
+  select ev.n, ev.roll_id, s.item_def_id, s.w, s.total, s.cum,
+    ('0x' || substr(md5(concat_ws(':', 'loot', ev.roll_id)), 1, 13))::bigint::double / 4503599627370496.0 as roll
+  from ev join s using (drop_group_id)
 )
-select roll_id, arg_min(item_def_id, (cum, item_def_id)) as item_def_id
-from r where cum > roll * total and w > 0 group by roll_id
+select any_value(roll_id) as roll_id, arg_min(item_def_id, (cum, item_def_id)) as item_def_id
+from r where cum > roll * total and w > 0 group by n
 """
 
 

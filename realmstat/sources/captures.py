@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 PACKET_COLUMNS = ["capture_file", "line_no", "ts", "to_server", "size", "data"]
 
 _HEX_BYTE = "^[0-9A-Fa-f]{1,2}$"
+# Date, time of day and offset.
+_START = r"^\s*\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?\s*(Z|[+-]\d{2}:?\d{2})\s*$"
 
 
 def capture_starts(lines: DataFrame) -> DataFrame:
@@ -23,7 +25,7 @@ def capture_starts(lines: DataFrame) -> DataFrame:
     tick arithmetic exact.
     """
     first = lines.filter(F.col("line_no") == 1)
-    start = F.expr("try_cast(trim(line) as timestamp)")
+    start = F.when(F.col("line").rlike(_START), F.expr("try_cast(trim(line) as timestamp)"))
     digit7 = F.regexp_extract(F.col("line"), r"[T ]\d{2}:\d{2}:\d{2}\.\d{6}(\d)", 1)
     tenth = F.when(digit7 == "", F.lit(0)).otherwise(digit7.cast("int"))
     return (first.withColumn("_start", start)
@@ -81,10 +83,15 @@ def read_capture_files(spark: SparkSession, path: str) -> DataFrame:
     """Read capture text files into (capture_file, line_no, line).
 
     Line numbers come from the position of each line in its file, so a whole
-    file must be read by one task: files are not split.
+    file must be read by one task: files are not split.  Files written by
+    :func:`write_capture_files` come back under their capture's name, others
+    are named by their path.
     """
-    raw = (spark.read.option("wholetext", "true").text(path)
-           .select(F.col("_metadata.file_path").alias("capture_file"), F.col("value")))
+    raw = spark.read.text(path, wholetext=True)
+    if "capture_file" in raw.columns:  # the folder names hold it; a schema keeps them from being read as numbers
+        raw = spark.read.schema("value string, capture_file string").text(path, wholetext=True)
+    else:
+        raw = raw.select(F.col("_metadata.file_path").alias("capture_file"), "value")
     lines = F.split(F.regexp_replace("value", "\n$", ""), "\n")
     return raw.select("capture_file", F.posexplode(lines).alias("pos", "line")).select(
         "capture_file", (F.col("pos") + 1).cast("int").alias("line_no"),

@@ -32,11 +32,25 @@ EVENT_COLUMNS = [
 ]
 
 
+# A date with a time of day, and perhaps an offset.
+FULL_TIME = r"^\s*\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?\s*(Z|[+-]\d{2}:?\d{2})?\s*$"
+
+
+def _is_whole_object(body: Column) -> Column:
+    """Whether all of ``body`` is one JSON object.
+
+    Spark's JSON functions stop reading after the first value, so the body is read with a field behind it.
+    """
+    framed = F.concat(F.lit('{"body":'), body, F.lit(',"size":'), F.length(body).cast("string"), F.lit("}"))
+    read_on = F.from_json(framed, "size int")["size"].eqNullSafe(F.length(body))
+    return F.json_object_keys(body).isNotNull() & read_on
+
+
 def _classified(lines: DataFrame) -> DataFrame:
     parsed = lines.withColumn("_j", F.from_json("body", BODY_SCHEMA))
-    event_ts = F.expr("try_cast(_j.TimestampUtc as timestamp)")
+    event_ts = F.when(F.col("_j.TimestampUtc").rlike(FULL_TIME), F.expr("try_cast(_j.TimestampUtc as timestamp)"))
     reason: Column = (
-        F.when(F.json_object_keys("body").isNull(), F.lit("not_a_json_object"))
+        F.when(~_is_whole_object(F.col("body")), F.lit("not_a_json_object"))
         .when(F.col("_j").getField("$type").isNull(), F.lit("missing_type"))
         .when(~F.col("_j").getField("$type").isin(*EVENT_TYPES), F.lit("unknown_type"))
         .when(event_ts.isNull(), F.lit("bad_timestamp"))
@@ -81,21 +95,6 @@ def parse_server_events(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return events, quarantine
 
 
-def parse_server_events_stream(lines: DataFrame, watermark: str = "2 hours") -> tuple[DataFrame, DataFrame]:
-    """Streaming form: drop repeated lines within the watermark, then parse.
-
-    The first copy to arrive is kept; with lines arriving in receive order that
-    is the earliest copy, as in the batch form.
-    """
-    deduped = (lines.withWatermark("received_at", watermark)
-               .dropDuplicatesWithinWatermark(["server_id", "body"]))
-    classified = _classified(deduped)
-    events = _typed(classified.filter(F.col("_reason").isNull()))
-    quarantine = (classified.filter(F.col("_reason").isNotNull())
-                  .select("received_at", "server_id", "body", F.col("_reason").alias("reason")))
-    return events, quarantine
-
-
 def write_events(events: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write typed events partitioned by event_type."""
     events.write.mode(mode).partitionBy("event_type").parquet(path)

@@ -11,17 +11,33 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 
 class SnapshotMismatch(RuntimeError):
     """A restore was refused or failed verification."""
 
 
+def _with_nulls(value: Column, kind: DataType) -> Column:
+    """``value`` with a null flag at every level, as hashes pass over nulls."""
+    parts = [value.isNull()]
+    if isinstance(kind, StructType):
+        parts += [_with_nulls(value.getField(f.name), f.dataType) for f in kind.fields]
+    elif isinstance(kind, ArrayType):
+        parts += [F.size(value), F.transform(value, lambda v: _with_nulls(v, kind.elementType))]
+    elif isinstance(kind, MapType):
+        entries = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        parts.append(_with_nulls(F.map_entries(value), ArrayType(entries)))
+    else:
+        parts.append(value)
+    return F.struct(*[p.alias(f"p{i}") for i, p in enumerate(parts)])
+
+
 def table_checksum(df: DataFrame) -> DataFrame:
     """One row: row_count and checksum of ``df``, computed with a partial aggregate."""
-    cols = [F.col(f"`{c}`") for c in df.columns]
+    cols = [_with_nulls(F.col(f"`{f.name}`"), f.dataType) for f in df.schema.fields]
     h1 = F.xxhash64(*cols).cast("decimal(38,0)")
     h2 = F.xxhash64(F.lit("second"), *cols).cast("decimal(38,0)")
     agg = df.agg(F.count(F.lit(1)).alias("row_count"), F.sum(h1).alias("_a"), F.sum(h2).alias("_b"))

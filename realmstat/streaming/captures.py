@@ -3,8 +3,8 @@
 Each micro-batch parses the packets whose capture start is known (from this
 batch or an earlier one), totals them per (capture, direction, minute) and
 writes those partial totals under its batch id, replacing any earlier
-attempt of the same batch.  Lines whose start line has not arrived yet wait in
-a pending table.  The window totals are the sum of all batch partials, so
+attempt of the same batch.  Lines whose start line has not arrived yet wait
+under their batch id too, so a repeated batch finds what its first attempt found.  The window totals are the sum of all batch partials, so
 they equal the batch result whatever the micro-batch boundaries.
 """
 
@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from realmstat.sources.captures import capture_starts, parse_packet_lines
-from realmstat.sources.store import read_latest, replace_table
 from realmstat.sources.tables import stream_table
 from realmstat.streaming.runner import path_exists, run_foreach_batch
 
@@ -38,9 +37,9 @@ def stream_traffic_windows(spark: SparkSession, source_root: str, state_path: st
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         lines = batch
-        pending = read_latest(spark, pending_path)
-        if pending is not None:
-            lines = lines.unionByName(pending)
+        before = f"{pending_path}/batch={batch_id - 1}"
+        if path_exists(spark, before):
+            lines = lines.unionByName(spark.read.schema(batch.schema).parquet(before))
         lines = lines.persist()
         new_starts = capture_starts(batch).select("capture_file", "start_ticks")
         new_starts.write.mode("overwrite").parquet(f"{starts_path}/batch={batch_id}")
@@ -52,7 +51,7 @@ def stream_traffic_windows(spark: SparkSession, source_root: str, state_path: st
         window_totals(timed).write.mode("overwrite").parquet(f"{partials_path}/batch={batch_id}")
         waiting = lines.filter(F.col("line_no") > 1).join(starts.select("capture_file"),
                                                           "capture_file", "left_anti")
-        replace_table(waiting, pending_path)
+        waiting.write.mode("overwrite").parquet(f"{pending_path}/batch={batch_id}")
         lines.unpersist()
 
     run_foreach_batch(stream, handle, checkpoint)

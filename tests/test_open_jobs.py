@@ -51,6 +51,54 @@ def test_weighted_pick_is_deterministic_and_respects_zero_weight(spark):
     assert a == b and len(a) == 50 and 0 not in a.values() and set(a.values()) == {1, 2}
 
 
+def test_weighted_pick_without_any_weight_is_uniform(spark):
+    df = spark.createDataFrame([(g, i, 0) for g in range(60) for i in range(3)], "g long, item long, w long")
+    picks = [r.item for r in rewards.weighted_pick(df, "g", "item", "w", "s").collect()]
+    assert len(picks) == 60 and set(picks) == {0, 1, 2}
+
+
+def test_every_drop_with_listed_items_gets_one_pick(spark, root):
+    from realmstat.plans.events import server_events
+    from realmstat.sources.tables import read_table
+    listed = read_table(spark, root, "drop_groups").filter("size(item_def_ids) > 0").selectExpr("group_id as drop_group_id")
+    drops = server_events(spark, root).filter("event_type = 'ItemDropped'").join(listed, "drop_group_id", "left_semi")
+    assert rewards.drop_roll(spark, root).count() == drops.count() > 0
+
+
+def test_derived_values_add_to_own_ones(spark):
+    # defense 7 of its own and a quarter of 40 agility
+    vals = spark.createDataFrame([(1, "defense", 7.0), (1, "agility", 40.0)], "entity long, attribute string, value double")
+    got = {r.attribute: r.value for r in gear.derive_attributes(vals, [("defense", "agility", "multiply", 0.25, None, "raw")]).collect()}
+    assert got == {"defense": 17.0, "agility": 40.0}
+
+
+def test_next_rank_needs_level_ten(spark):
+    tree, prereq = activity.skill_tree(spark)
+    chars = spark.createDataFrame([(1, "Blade Warden", 100), (2, "Blade Warden", 100)],
+                                  "character_id long, class_name string, master_level int")
+    learned = spark.createDataFrame([(1, 301, 9), (2, 301, 10)], "character_id long, skill_number int, level int")
+    second = {(r.character_id, r.skill_number) for r in activity.unlockable_skills(learned, chars, tree, prereq).collect()
+              if r.root == 0 and r["rank"] == 2}
+    assert second == {(2, 305), (2, 306), (2, 307)}  # 304 also needs skill 300
+
+
+def test_scrolls_and_pets_cost_their_value(spark):
+    items = spark.createDataFrame([(i, 1, None, i, 0, 1.0, False, False, []) for i in (1, 2)],
+                                  "item_id long, owner_account_id long, owner_character_id long, item_def_id int, item_level int, "
+                                  "durability double, has_skill boolean, has_luck boolean, options array<struct<option:string,level:int>>")
+    catalog = spark.createDataFrame([(1, "scroll", 1, 19, 1), (2, "pet", 1, 1, 1)],
+                                    "item_def_id int, kind string, drop_level int, value int, durability int")
+    assert {r.kind: r.buy for r in economy.item_prices(items, catalog).collect()} == {"scroll": 19, "pet": 1}
+
+
+def test_linkage_names_must_be_unique_among_all_targets(spark):
+    from realmstat.operators.reconcile import cascade_match
+    cols = "id long, number long, name string, neutral_text string"
+    targets = spark.createDataFrame([(1, 10, "a", "x"), (2, 20, "a", "x")], cols)
+    refs = spark.createDataFrame([(1, 99, "z", "x"), (7, None, "a", "x")], cols)
+    assert [(r.ref_id, r.matched_by) for r in cascade_match(targets, refs).collect()] == [(1, "id")]
+
+
 def test_dependency_layers_and_cycles(spark):
     vals = spark.createDataFrame([(1, "vitality", 10.0), (1, "energy", 2.0)], "entity long, attribute string, value double")
     rules = [("hp", "vitality", "multiply", 2.0, None, "raw"), ("regen", "hp", "power", 0.5, None, "raw"),
