@@ -76,22 +76,28 @@ def fill(needs: np.ndarray, limits: tuple[int, ...]) -> tuple[np.ndarray, np.nda
         raise ValueError("a piece exceeds a limit")
     order = np.lexsort((np.arange(len(needs)), *(-needs.T[::-1])))
     rows = needs[order]
+    # equal rows lie together; the search looks at one of each kind
+    new = np.ones(len(rows), dtype=bool)
+    new[1:] = (rows[1:] != rows[:-1]).any(axis=1)
+    following = np.flatnonzero(new)
+    rows, ends = rows[following], np.append(following[1:], len(order))[:len(following)]
     scaled = rows / np.array(limits, dtype=float)
     bins, turns = np.empty(len(needs), dtype=np.int64), np.empty(len(needs), dtype=np.int64)
     current = turn = 0
     while len(rows):
         room = np.array(limits)
-        taken = np.zeros(len(rows), dtype=bool)
         while True:
-            fits = (rows <= room).all(axis=1) & ~taken
+            fits = (rows <= room).all(axis=1) & (following < ends)
             if not fits.any():
                 break
             best = int(np.argmax(np.where(fits, scaled @ (room / limits), -1.0)))
-            taken[best] = True
+            at = order[following[best]]
+            following[best] += 1
             room = room - rows[best]
-            bins[order[best]], turns[order[best]] = current, turn
+            bins[at], turns[at] = current, turn
             turn += 1
-        rows, scaled, order = rows[~taken], scaled[~taken], order[~taken]
+        rest = following < ends
+        rows, scaled, following, ends = rows[rest], scaled[rest], following[rest], ends[rest]
         current += 1
     return bins, turns
 
