@@ -4,40 +4,42 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def audit_catalog(packages: DataFrame, products: DataFrame, items: DataFrame) -> DataFrame:
     """One row per catalog issue: (subject, subject_id, issue).
 
-    ``packages`` has package_id, name; ``products`` has product_id,
-    package_id, price_sequence, price, quantity, item_def_id, duration_days;
-    ``items`` has item_def_id.  Issues: a package without products, a package
-    name used twice, a price sequence used twice, a negative price, a
-    quantity below one, an item missing from the item table, and a
-    time-limited product.
+    ``packages`` has package_id, package_seq, price; ``products`` has
+    product_id, package_id, price_seq, price, quantity, item_def_id,
+    duration_seconds; ``items`` has item_def_id.  Issues: a package without
+    products, a package number used twice, a price number used twice within
+    a package, a negative price (of a package or product), a quantity below
+    one, an item missing from the item table, and a time-limited product.
     """
-    no_products = packages.join(products.select("package_id").distinct(), "package_id", "left_anti").select(
-        F.lit("package").alias("subject"), F.col("package_id").cast("string").alias("subject_id"),
-        F.lit("no_products").alias("issue"))
-    dup_name = packages.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("name"))).filter(
-        F.col("_n") > 1).select(F.lit("package").alias("subject"), F.col("package_id").cast("string").alias("subject_id"),
-                                F.lit("duplicate_package").alias("issue"))
-    dup_seq = products.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("price_sequence"))).filter(
-        F.col("_n") > 1)
+    def issues(rows: DataFrame, subject: str, checks: dict[str, Column]) -> DataFrame:
+        found = F.array_compact(F.array(*(F.when(failed, F.lit(issue)) for issue, failed in checks.items())))
+        return rows.select(F.lit(subject).alias("subject"), F.col(f"{subject}_id").cast("string").alias("subject_id"),
+                           F.explode(found).alias("issue"))
+
+    filled = products.select("package_id").distinct().withColumn("_filled", F.lit(True))
     known = items.select("item_def_id").distinct().withColumn("_known", F.lit(True))
-    p = products.join(known, "item_def_id", "left")
-    checks = F.array(
-        F.when(F.col("price") < 0, F.lit("negative_price")),
-        F.when(F.col("quantity") < 1, F.lit("quantity_below_one")),
-        F.when(F.col("_known").isNull(), F.lit("missing_item")),
-        F.when(F.col("duration_days").isNotNull(), F.lit("time_limited")))
-    product_issues = p.select(F.lit("product").alias("subject"), F.col("product_id").cast("string").alias("subject_id"),
-                              F.explode(F.filter(checks, lambda c: c.isNotNull())).alias("issue"))
-    seq_issues = dup_seq.select(F.lit("product").alias("subject"), F.col("product_id").cast("string").alias("subject_id"),
-                                F.lit("duplicate_price_sequence").alias("issue"))
-    return no_products.unionByName(dup_name).unionByName(product_issues).unionByName(seq_issues)
+    package_issues = issues(
+        packages.join(filled, "package_id", "left")
+        .withColumn("_same_seq", F.count("package_seq").over(Window.partitionBy("package_seq"))), "package", {
+            "no_products": F.col("_filled").isNull(),
+            "duplicate_package": F.col("_same_seq") > 1,
+            "negative_price": F.col("price") < 0})
+    product_issues = issues(
+        products.join(known, "item_def_id", "left")
+        .withColumn("_same_seq", F.count("price_seq").over(Window.partitionBy("package_id", "price_seq"))), "product", {
+            "duplicate_price_sequence": F.col("_same_seq") > 1,
+            "negative_price": F.col("price") < 0,
+            "quantity_below_one": F.col("quantity") < 1,
+            "missing_item": F.col("_known").isNull(),
+            "time_limited": F.col("duration_seconds") > 0})
+    return package_issues.unionByName(product_issues)
 
 
 def culture_chain(culture: str, available: Sequence[str]) -> list[tuple[str, str]]:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from realmstat.operators.allocation import apportion
+from realmstat.operators.reconcile import audit_catalog
 from realmstat.plans.events import SERVER_EVENT_INGEST_SQL, server_events
 from realmstat.plans.progression import PARTY_MONEY_SPLIT_SQL, party_money_split
 from realmstat.sources.tables import read_table
@@ -211,6 +212,27 @@ def recipe_matching(spark: SparkSession, root: str) -> DataFrame:
     return match_recipes(baskets)
 
 
+def shop_catalog_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Issues of the coin shop's packages and products, one row each."""
+    return audit_catalog(*(read_table(spark, root, name) for name in ("shop_packages", "shop_products", "item_catalog")))
+
+
+SHOP_CATALOG_AUDIT_SQL = """
+with pk as (select *, count(package_seq) over (partition by package_seq) as same_seq from shop_packages),
+pr as (select *, count(price_seq) over (partition by package_id, price_seq) as same_seq from shop_products)
+select 'package' as subject, package_id::varchar as subject_id, 'no_products' as issue from pk
+  where not exists (select 1 from shop_products p where p.package_id = pk.package_id)
+union all select 'package', package_id::varchar, 'duplicate_package' from pk where same_seq > 1
+union all select 'package', package_id::varchar, 'negative_price' from pk where price < 0
+union all select 'product', product_id::varchar, 'duplicate_price_sequence' from pr where same_seq > 1
+union all select 'product', product_id::varchar, 'negative_price' from pr where price < 0
+union all select 'product', product_id::varchar, 'quantity_below_one' from pr where quantity < 1
+union all select 'product', product_id::varchar, 'missing_item' from pr
+  where not exists (select 1 from item_catalog c where c.item_def_id = pr.item_def_id)
+union all select 'product', product_id::varchar, 'time_limited' from pr where duration_seconds > 0
+"""
+
+
 ITEM_SLOTS = 1
 
 

@@ -50,6 +50,12 @@ SCHEMAS: dict[str, str] = {
         "created_at timestamp, applied_at timestamp"),
     "server_events": "received_at timestamp, server_id int, body string",
     "capture_lines": "capture_file string, line_no int, line string",
+    "shop_packages": (
+        "package_id bigint, package_seq int, name string, coin_type string, price int, is_bundle boolean, "
+        "is_for_sale boolean, is_giftable boolean"),
+    "shop_products": (
+        "product_id bigint, package_id bigint, product_seq int, price_seq int, item_def_id int, "
+        "item_level int, price int, quantity int, duration_seconds bigint"),
     "map_terrain": "map_id int, file_name string, name string, data binary",
 }
 

@@ -250,6 +250,13 @@ def test_composite_sql(spark, scale, name):
     assert_matches(job(spark, root), sql, root)
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_shop_audit_reads_the_shop_tables(spark, scale):
+    from tests.oracle import assert_matches
+    root = data_dir(scale)
+    assert_matches(economy.shop_catalog_audit(spark, root), economy.SHOP_CATALOG_AUDIT_SQL, root)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_expected_drops_match_sql(spark, scale):
     from tests.oracle import assert_matches
