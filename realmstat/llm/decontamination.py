@@ -103,11 +103,13 @@ def _fingerprints(window: int, gram: int, outside: int, shorter: list[int] | Non
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
-                  item_id: str = "item_id", item_text: str = "text", window: int = WINDOW, gram: int = GRAM) -> DataFrame:
+                  item_id: str = "item_id", item_text: str = "text", window: int = WINDOW, gram: int = GRAM,
+                  short_items: bool = True) -> DataFrame:
     """Report which words of each document occur in benchmark items.
 
     Words are runs of letters, digits and non-ASCII characters, with A-Z in lower case. An item's windows are
-    its runs of ``window`` words; an item with fewer words is one window. Returns ``doc_id, text_key`` (a hash
+    its runs of ``window`` words; an item with fewer words is one window, or none without
+    ``short_items``. Returns ``doc_id, text_key`` (a hash
     of the text), ``n_words``, ``n_hit`` (words inside any occurrence of a window), ``items`` (sorted ids, as
     text, of the items found) and ``contaminated``, one row for each document row.
 
@@ -117,7 +119,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, *, doc_id: str = "doc_i
     """
     shape = f"n_words bigint, prints array<{_PRINT}>"
     items = (benchmark.select(F.col(item_id).cast("string").alias("item"), F.col(item_text).alias("text"))
-             .mapInArrow(_fingerprints(window, gram, 1, None, None), f"item string, {shape}")
+             .mapInArrow(_fingerprints(window, gram, 1, None if short_items else [], None), f"item string, {shape}")
              .select("item", F.explode("prints").alias("p"))
              .select("item", "p.print", "p.size", F.col("p.around").alias("item_around")).distinct())
     sizes = sorted(r.size for r in items.where(F.col("size") < window).select("size").distinct().collect())
@@ -154,10 +156,12 @@ def contamination(docs: DataFrame, benchmark: DataFrame, *, doc_id: str = "doc_i
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The rows of ``docs`` that share no window of words with ``benchmark``, all columns unchanged.
+    """The rows of ``docs`` that share no ``window`` consecutive words with ``benchmark``, all columns unchanged.
 
-    Takes the options of :func:`contamination`. Rows without text stay.
+    Takes the options of :func:`contamination`. Rows without text stay. Items of fewer words reject nothing unless
+    ``short_items`` is set: an answer such as "yes" stands in many texts that have nothing to do with the benchmark.
     """
+    options = {"short_items": False} | options
     doc_id, text = options.get("doc_id", "doc_id"), options.get("text", "text")
     hit = (contamination(docs, benchmark, **options).where("contaminated")
            .select(F.col("doc_id").alias("_hit_id"), F.col("text_key").alias("_hit_key")).distinct())

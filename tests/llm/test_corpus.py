@@ -14,6 +14,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from realmstat.llm import (decontamination, line_runs, near_duplicates, packing, personal_data, quality, repeated_bytes,
                            toxicity, url_filters, web_archives)
 from realmstat.llm.components import connected_components
@@ -66,6 +67,14 @@ def test_contamination(spark, docs):
     assert clean.columns == docs.columns and clean.where("text is null").count() == 1
 
 
+def test_short_benchmark_items_reject_no_document(spark, workdir):
+    rows = [(1, "yes, the answer is at hand"), (2, f"yes {SHARED}"), (3, None)]
+    items = [(1, "Yes"), (2, "the answer"), (3, " ".join(SHARED.split()[20:30]))]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{workdir}/benchmark.parquet")
+    kept = corpus_pipeline.drop_contaminated(spark, spark.createDataFrame(rows, "doc_id long, text string"), workdir)
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
+
+
 @pytest.mark.parametrize(("size", "percent"), [(3, 85), (5, 80)])
 def test_near_duplicates(docs, size, percent):
     def shingles(text):
