@@ -188,6 +188,18 @@ def test_personal_data(spark):
                      1: [("card", "4111 1111-1111 1111"), ("phone", "+49 (30) 123456-7")], 2: [], 3: [], 4: []}
 
 
+def test_personal_data_side_by_side(spark):
+    # made-up numbers
+    cards, phone = ["4111111111111111", "5500005555555559", "4111 1111 1111 1111"], "+1 (826) 555-4081"
+    texts = [f"{cards[0]} {cards[1]}", f"1234 {cards[2]}", f"é {phone} 190.137.223.204", "Tel.: (826) 555-4081", "item 826 555-4081", f"{phone} {cards[0]}"]
+    wanted = [{cards[0], cards[1]}, {cards[2]}, {phone, "190.137.223.204"}, {"(826) 555-4081"}, set(), {phone, cards[0]}]
+    # single finds and numbers of other kinds, from which the labelers' reliability is estimated
+    texts += [f"a {t} b" for t in [*cards, phone] for _ in range(20)] + [f"x{i}=9{i:011d}3/ +{i}-0, part {i + 500}-4081 {i + 100}" for i in range(99)]
+    found = personal_data.personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    spans = {r.doc_id: {texts[r.doc_id][s.begin:s.end] for s in r.spans} for r in found}
+    assert [spans[i] & set().union(*wanted, {texts[0], "826 555-4081"}) for i in range(len(wanted))] == wanted
+
+
 def test_blocks_follow_aliases(spark):
     rules = [url_filters.Rule("block", "bad.org", "/"), url_filters.Rule("allow", "ok.net", "/")]
     pages = [(1, "http://bad.org/x", None), (2, "https://www.a.com/1?u=2", '<link rel="canonical" href="http://b.com/2">'),
