@@ -239,17 +239,35 @@ ITEM_SLOTS = 1
 def expected_vs_observed_drops(spark: SparkSession, root: str, slots: int = ITEM_SLOTS) -> DataFrame:
     """Expected drop counts per group from chances and slot rules, against observed drops.
 
-    Every observed drop event stands for a kill of its (map, monster, level).
-    For each such kill the relevant groups (global, same map, same monster,
-    level in range) are united; groups with chance >= 1 take slots first, and
-    each remaining slot picks one of the other groups with chance / max(1,
-    sum of chances).  Expected counts are summed per group and compared with
-    the drops the events record for it.
+    Every logged kill of a monster counts, whether it dropped something or
+    not.  The log has no monster levels, so a monster's kills are shared out
+    over the levels its drop events show, or over those of all drop events if
+    it has none.  For each kill the relevant groups (global, same map, same
+    monster, level in range) are united; groups with chance >= 1 take slots
+    first, and each remaining slot picks one of the other groups with chance /
+    max(1, sum of chances).  Expected counts are summed per group and compared
+    with the drops the events record for it.
+
+    Every group has a row.  ``kills`` and ``expected`` are null for groups of
+    quests and character classes, as no table says whose they are, and for
+    drops of unknown groups.
     """
     drops = server_events(spark, root).filter(F.col("event_type") == "ItemDropped")
-    kills = drops.groupBy("map_id", "monster_number", F.col("monster_level").alias("L")).agg(
-        F.count(F.lit(1)).alias("kills"))
-    groups = read_table(spark, root, "drop_groups").filter(F.col("owner_kind").isin("global", "map", "monster"))
+    seen = drops.filter(F.col("monster_level").isNotNull()).groupBy("monster_number", F.col("monster_level").alias("L")).agg(
+        F.count(F.lit(1)).alias("n"))
+    own = seen.filter(F.col("monster_number").isNotNull()).select(
+        "monster_number", "L", (F.col("n") / F.sum("n").over(Window.partitionBy("monster_number"))).alias("share"))
+    total = seen.agg(F.sum("n").alias("total"))
+    overall = seen.groupBy("L").agg(F.sum("n").alias("n")).join(F.broadcast(total)).select("L", (F.col("n") / F.col("total")).alias("share"))
+    logged = (read_table(spark, root, "player_actions")
+              .filter((F.col("kind") == "kill") & ~F.coalesce("target_is_player", F.lit(False)))
+              .select("action_id", "map_id", F.expr("try_cast(target_id as int)").alias("monster_number")).dropDuplicates(["action_id"])
+              .groupBy("map_id", "monster_number").agg(F.count(F.lit(1)).alias("n")))
+    kills = (logged.join(own, "monster_number").select("map_id", "monster_number", "L", (F.col("n") * F.col("share")).alias("kills"))
+             .unionByName(logged.join(own, "monster_number", "left_anti").join(F.broadcast(overall), how="left").select(
+                 "map_id", "monster_number", "L", (F.col("n") * F.coalesce("share", F.lit(1.0))).alias("kills"))))
+    every = read_table(spark, root, "drop_groups")
+    groups = every.filter(F.col("owner_kind").isin("global", "map", "monster"))
     cond = ((F.col("g.owner_kind") == "global")
             | ((F.col("g.owner_kind") == "map") & (F.col("g.map_id") == F.col("k.map_id")))
             | ((F.col("g.owner_kind") == "monster") & (F.col("g.monster_number") == F.col("k.monster_number"))))
@@ -268,15 +286,26 @@ def expected_vs_observed_drops(spark: SparkSession, root: str, slots: int = ITEM
     expected = rel.withColumn("_e", per_kill * F.col("kills")).groupBy("group_id").agg(
         F.sum("_e").alias("expected"), F.sum("kills").alias("kills"))
     observed = drops.groupBy(F.col("drop_group_id").alias("group_id")).agg(F.count(F.lit(1)).alias("observed"))
-    out = expected.join(observed, "group_id", "full")
-    return out.select("group_id", F.coalesce("kills", F.lit(0)).cast("bigint").alias("kills"),
-                      F.coalesce("expected", F.lit(0.0)).alias("expected"),
+    told = every.select("group_id", F.when(F.col("owner_kind").isin("global", "map", "monster"), 0.0).alias("_none"))
+    out = told.join(expected, "group_id", "left").join(observed, "group_id", "full")
+    return out.select("group_id", F.coalesce("kills", "_none").alias("kills"), F.coalesce("expected", "_none").alias("expected"),
                       F.coalesce("observed", F.lit(0)).cast("bigint").alias("observed"))
 
 
 EXPECTED_VS_OBSERVED_DROPS_SQL = f"""
 with e as ({SERVER_EVENT_INGEST_SQL}), d as (select * from e where event_type = 'ItemDropped'),
-k as (select map_id, monster_number, monster_level as L, count(*) as kills from d group by all),
+seen as (select monster_number, monster_level as L, count(*) as n from d where monster_level is not null group by all),
+logged as (
+  select map_id, target_id as monster_number, count(distinct action_id) as n from player_actions
+  where kind = 'kill' and not coalesce(target_is_player, false) group by all
+), k as (
+  select l.map_id, l.monster_number, s.L, l.n * s.n / sum(s.n) over (partition by l.map_id, l.monster_number) as kills
+  from logged l join seen s using (monster_number)
+  union all
+  select l.map_id, l.monster_number, o.L, l.n * coalesce(o.n / (select sum(n) from seen), 1.0)
+  from logged l left join (select L, sum(n) as n from seen group by L) o on true
+  where not exists (select 1 from seen s where s.monster_number = l.monster_number)
+),
 g as (select * from drop_groups where owner_kind in ('global', 'map', 'monster')),
 rel as (
   select k.map_id, k.monster_number, k.L, k.kills, g.group_id, g.chance
@@ -296,9 +325,11 @@ rel as (
   from w
 ), ex as (select group_id, sum(e) as expected, sum(kills) as kills from x group by group_id),
 ob as (select drop_group_id as group_id, count(*) as observed from d group by all)
-select coalesce(ex.group_id, ob.group_id) as group_id, coalesce(ex.kills, 0) as kills,
-  coalesce(ex.expected, 0.0) as expected, coalesce(ob.observed, 0) as observed
-from ex full join ob on ob.group_id = ex.group_id
+select coalesce(t.group_id, ob.group_id) as group_id,
+  coalesce(ex.kills, case when t.owner_kind in ('global', 'map', 'monster') then 0.0 end) as kills,
+  coalesce(ex.expected, case when t.owner_kind in ('global', 'map', 'monster') then 0.0 end) as expected,
+  coalesce(ob.observed, 0) as observed
+from drop_groups t left join ex on ex.group_id = t.group_id full join ob on ob.group_id = t.group_id
 """
 
 

@@ -264,6 +264,19 @@ def test_expected_drops_match_sql(spark, scale):
     assert_matches(economy.expected_vs_observed_drops(spark, root), economy.EXPECTED_VS_OBSERVED_DROPS_SQL, root)
 
 
+def test_expected_drops_count_kills_without_a_drop(spark, root):
+    from realmstat.sources.tables import read_table
+    kills = (read_table(spark, root, "player_actions").where("kind = 'kill' and not coalesce(target_is_player, false)")
+             .select("action_id").distinct().count())
+    groups = {r.group_id: r for r in read_table(spark, root, "drop_groups").collect()}
+    found = {r.group_id: r for r in economy.expected_vs_observed_drops(spark, root).collect()}
+    assert set(groups) <= set(found)
+    for group_id, g in groups.items():
+        assert (found[group_id].expected is None) == (g.owner_kind in ("quest", "character_class"))
+        if g.owner_kind == "global" and g.min_monster_level is None and g.max_monster_level is None:
+            assert found[group_id].kills == pytest.approx(kills)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", ["contenders", "scope"])
 def test_siege_and_scope_sql(spark, scale, name):
