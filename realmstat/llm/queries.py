@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from realmstat.llm import (decontamination, line_runs, near_duplicates, packing, personal_data, quality, repeated_bytes,
-                           toxicity, url_filters, web_archives)
+                           source_divergence, toxicity, url_filters, web_archives)
 from realmstat.session import scratch_path
 
 
@@ -103,3 +103,8 @@ def documents_without_repeated_bytes(spark: SparkSession, root: str) -> DataFram
     """What remains of each document without the strings of 400 bytes that occur more than once."""
     found = repeated_bytes.without_repeated_bytes(_table(spark, root, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("bigint").alias("n_spans"), "kept_sha256")
+
+
+def diverging_sources(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language lie apart in vocabulary, and the terms that set each source apart."""
+    return source_divergence.divergence(_table(spark, root, "documents"))
