@@ -40,8 +40,8 @@ def word_finder(least_length: int):
     """Find runs of Latin letters of at least ``least_length`` code points."""
     def find(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         starts, ends, _ = tx.word_ranges(_inside(data).view(np.uint8), offsets, np.array([False, True] + [False] * 254))
-        seconds = np.concatenate([[0], np.cumsum(data == 0xC3)])
-        long = ends - starts - (seconds[ends] - seconds[starts]) >= least_length
+        leads = np.flatnonzero(data == 0xC3)
+        long = ends - starts - np.searchsorted(leads, ends) + np.searchsorted(leads, starts) >= least_length
         return starts[long], ends[long]
     return find
 
