@@ -56,6 +56,10 @@ SCHEMAS: dict[str, str] = {
     "shop_products": (
         "product_id bigint, package_id bigint, product_seq int, price_seq int, item_def_id int, "
         "item_level int, price int, quantity int, duration_seconds bigint"),
+    "shop_purchases": (
+        "purchase_id bigint, purchased_at timestamp, account_id bigint, package_seq int, price_seq int, "
+        "coin_type string, recipient_name string"),
+    "parties": "party_id bigint, master_character_id bigint, member_character_ids array<bigint>, formed_at timestamp",
     "map_terrain": "map_id int, file_name string, name string, data binary",
 }
 

@@ -5,7 +5,8 @@ batch or an earlier one), totals them per (capture, direction, minute) and
 writes those partial totals under its batch id, replacing any earlier
 attempt of the same batch.  Lines whose start line has not arrived yet wait
 under their batch id too, so a repeated batch finds what its first attempt found.  The window totals are the sum of all batch partials, so
-they equal the batch result whatever the micro-batch boundaries.
+they equal the batch result whatever the micro-batch boundaries.  At the end of the input, ``close_traffic_windows``
+writes them as a table with one row per window.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from realmstat.sources.captures import capture_starts, parse_packet_lines
+from realmstat.sources.store import replace_table
 from realmstat.sources.tables import stream_table
 from realmstat.streaming.runner import path_exists, run_foreach_batch
 
@@ -66,3 +68,8 @@ def read_traffic_windows(spark: SparkSession, state_path: str) -> DataFrame:
     parts = spark.read.parquet(partials_path)
     return parts.groupBy("capture_file", "to_server", "window_start").agg(
         F.sum("packets").cast("bigint").alias("packets"), F.sum("bytes").cast("bigint").alias("bytes"))
+
+
+def close_traffic_windows(spark: SparkSession, state_path: str, table_path: str) -> None:
+    """Write every window, the last ones included, as one row of the next version of a table."""
+    replace_table(read_traffic_windows(spark, state_path), table_path)
