@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from realmstat.functions.folds import ordered_fold
 from realmstat.operators.allocation import apportion
 from realmstat.operators.ranking import bucketed_cumsum
-from realmstat.sources.store import read_latest, upsert_table
+from realmstat.session import scratch_path
+from realmstat.sources.store import commit_tables, committed_table
 from realmstat.sources.tables import read_table
 
 MAX_LEVEL = 400
@@ -369,39 +370,73 @@ def coin_openings(accounts: DataFrame) -> DataFrame:
     return accounts.select("account_id", stacked.alias("_c")).select("account_id", "_c.coin_type", "_c.opening")
 
 
-def coin_grant_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Apply accepted pending grants to opening balances, in creation order, clamped at every step."""
-    accounts = read_table(spark, root, "accounts")
-    classified = classify_grants(read_table(spark, root, "coin_grants"), accounts)
-    pending = classified.filter((F.col("status") == "created") & F.col("applied_at").isNull())
-    return apply_pending_grants(coin_openings(accounts), pending)
-
-
 def run_coin_grant_ingest(spark: SparkSession, root: str, state_path: str) -> DataFrame:
-    """Idempotent ingest: classify, apply grants not yet applied, upsert balances, mark applied.
+    """Classify all requests, apply the grants not yet applied and return the balances.
 
-    ``state_path`` holds three tables: ``classifications``, ``balances`` (by
-    account and coin type) and ``applied`` (grant ids already applied).  A
-    rerun finds every grant in ``applied`` and changes nothing.
+    ``state_path`` holds the tables ``classifications``, ``balances`` (by account and coin type) and ``applied`` (grant
+    ids). All three change in one commit, so a run that breaks off applies nothing, and a rerun finds every grant in
+    ``applied`` and changes nothing.
     """
     accounts = read_table(spark, root, "accounts")
     classified = classify_grants(read_table(spark, root, "coin_grants"), accounts)
-    upsert_table(classified.select("grant_id", "account_id", "status", "first_grant_id"),
-                 f"{state_path}/classifications", ["grant_id"])
     pending = classified.filter((F.col("status") == "created") & F.col("applied_at").isNull())
-    applied_before = read_latest(spark, f"{state_path}/applied")
-    if applied_before is not None:
-        pending = pending.join(applied_before, "grant_id", "left_anti")
-    balances = read_latest(spark, f"{state_path}/balances")
-    openings = coin_openings(accounts)
-    if balances is not None:
-        openings = (openings.join(balances.select("account_id", "coin_type", F.col("closing").alias("_prev")),
-                                  ["account_id", "coin_type"], "left")
+    openings, before = coin_openings(accounts), committed_table(spark, state_path, "balances")
+    if before is not None:
+        pending = pending.join(committed_table(spark, state_path, "applied"), "grant_id", "left_anti")
+        openings = (openings.join(before.select("account_id", "coin_type", F.col("closing").alias("_prev")), ["account_id", "coin_type"], "left")
                     .select("account_id", "coin_type", F.coalesce("_prev", "opening").alias("opening")))
-    result = apply_pending_grants(openings, pending)
-    upsert_table(result, f"{state_path}/balances", ["account_id", "coin_type"])
-    upsert_table(pending.select("grant_id").distinct(), f"{state_path}/applied", ["grant_id"])
-    return result
+    commit_tables(spark, state_path, append={"applied": pending.select("grant_id").distinct()}, replace={
+        "classifications": classified.select("grant_id", "account_id", "status", "first_grant_id"), "balances": apply_pending_grants(openings, pending)})
+    return committed_table(spark, state_path, "balances")
+
+
+def coin_grant_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Apply accepted pending grants to opening balances, in creation order, clamped at every step."""
+    return run_coin_grant_ingest(spark, root, scratch_path(spark, "coin-grants"))
+
+
+#: The highest master level, and the curve of master experience as (factor, power of the master level).
+MAX_MASTER_LEVEL = 200
+MASTER_CURVE = ((505, 3), (228_045, 2), (35_278_500, 1))
+
+
+def master_threshold(level: int) -> int:
+    """Master experience at which a master level is reached."""
+    return sum(factor * level ** power for factor, power in MASTER_CURVE)
+
+
+def master_level_progression(spark: SparkSession, root: str) -> DataFrame:
+    """Master level and experience after every experience gain of characters at the maximum level.
+
+    One gain raises one master level at most; what exceeds the level-up is lost. Each character's gains pass by in
+    order, with only the present level in memory.
+    """
+    levels = level_progression(spark, root).where(F.col("level") >= MAX_LEVEL)
+    # the gain that reaches the maximum level still counts for the ordinary one
+    start = read_table(spark, root, "characters").select("character_id", "level", "master_level")
+    reached = levels.groupBy("character_id").agg(F.min(F.struct("ts", "action_id")).alias("reached"))
+    gains = (read_table(spark, root, "player_actions").where(F.col("kind") == "exp_gain").dropDuplicates(["action_id"])
+             .join(reached, "character_id").join(start.withColumnRenamed("level", "start_level"), "character_id", "left")
+             .where((F.coalesce("start_level", F.lit(1)) >= MAX_LEVEL) | (F.struct("ts", "action_id") > F.col("reached")))
+             .select("character_id", F.unix_micros("ts").alias("ts_us"), "action_id", F.coalesce("value", F.lit(0)).alias("g"),
+                     F.coalesce("master_level", F.lit(0)).alias("master_level")))
+
+    def init(key):
+        return None
+
+    def step(state, row, out):
+        level, experience = state or (int(row.master_level), master_threshold(int(row.master_level)))
+        applied = 0
+        if level < MAX_MASTER_LEVEL:
+            gap = master_threshold(level + 1) - experience
+            applied = min(int(row.g), gap)
+            level += int(row.g) > gap
+        out.append((row.action_id, row.character_id, row.ts_us, applied, experience + applied, level))
+        return level, experience + applied
+
+    folded = ordered_fold(gains, ["character_id"], ["ts_us", "action_id"], init, step,
+                          "action_id bigint, character_id bigint, ts_us bigint, applied bigint, master_experience bigint, master_level int")
+    return folded.select("action_id", "character_id", F.timestamp_micros("ts_us").alias("ts"), "applied", "master_experience", "master_level")
 
 
 COIN_GRANT_INGEST_SQL = f"""
@@ -464,3 +499,24 @@ select n.action_id, n.character_id, n.ts, (r.e - r.before)::bigint as applied, r
   r.lvl::int as level
 from r join n using (character_id, rn) where r.done_row
 """
+
+
+MASTER_LEVEL_PROGRESSION_SQL = f"""
+with recursive lv as materialized ({LEVEL_PROGRESSION_SQL}),
+n as (
+  select lv.action_id, lv.character_id, lv.ts, coalesce(a.value, 0) as g, coalesce(c.master_level, 0) as m0,
+    row_number() over (partition by lv.character_id order by lv.ts, lv.action_id) as rn
+  from (select *, coalesce(lag(level) over (partition by character_id order by ts, action_id), -1) as before from lv) lv
+  join (select distinct action_id, value from player_actions) a using (action_id) left join characters c using (character_id)
+  where case when before = -1 then coalesce(c.level, 1) else before end >= 400
+), r as (
+  select distinct character_id, 0::bigint as rn, m0 as m, 505::bigint * m0 * m0 * m0 + 228045::bigint * m0 * m0 + 35278500::bigint * m0 as e, 0::bigint as applied from n
+  union all
+  select character_id, rn, case when m < 200 and g > gap then m + 1 else m end, e + case when m < 200 then least(g, gap) else 0 end,
+    case when m < 200 then least(g, gap) else 0 end
+  from (select n.*, r.m, r.e, 505::bigint * (r.m + 1) * (r.m + 1) * (r.m + 1) + 228045::bigint * (r.m + 1) * (r.m + 1) + 35278500::bigint * (r.m + 1) - r.e as gap
+        from r join n on n.character_id = r.character_id and n.rn = r.rn + 1)
+)
+select n.action_id, n.character_id, n.ts, r.applied::bigint as applied, r.e as master_experience, r.m::int as master_level
+from r join n using (character_id, rn)
+"""
