@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 def audit_catalog(packages: DataFrame, products: DataFrame, items: DataFrame) -> DataFrame:
     """One row per catalog issue: (subject, subject_id, issue).
 
-    ``packages`` has package_id, package_seq, price; ``products`` has
+    ``packages`` has package_id, package_seq, is_bundle, price; ``products`` has
     product_id, package_id, price_seq, price, quantity, item_def_id,
     duration_seconds; ``items`` has item_def_id.  Issues: a package without
     products, a package number used twice, a price number used twice within
-    a package, a negative price (of a package or product), a quantity below
-    one, an item missing from the item table, and a time-limited product.
+    a package, a negative price, a quantity below one, an item missing from
+    the item table, and a time limit on a known item.  Bundles have a price of
+    their own, other packages the price of the chosen product, so only that
+    one can be wrong.
     """
     def issues(rows: DataFrame, subject: str, checks: dict[str, Column]) -> DataFrame:
         found = F.array_compact(F.array(*(F.when(failed, F.lit(issue)) for issue, failed in checks.items())))
@@ -30,15 +32,16 @@ def audit_catalog(packages: DataFrame, products: DataFrame, items: DataFrame) ->
         .withColumn("_same_seq", F.count("package_seq").over(Window.partitionBy("package_seq"))), "package", {
             "no_products": F.col("_filled").isNull(),
             "duplicate_package": F.col("_same_seq") > 1,
-            "negative_price": F.col("price") < 0})
+            "negative_price": F.col("is_bundle") & (F.col("price") < 0)})
+    bundles = packages.select("package_id", F.col("is_bundle").alias("_in_bundle"))
     product_issues = issues(
-        products.join(known, "item_def_id", "left")
+        products.join(known, "item_def_id", "left").join(bundles, "package_id", "left")
         .withColumn("_same_seq", F.count("price_seq").over(Window.partitionBy("package_id", "price_seq"))), "product", {
             "duplicate_price_sequence": F.col("_same_seq") > 1,
-            "negative_price": F.col("price") < 0,
+            "negative_price": ~F.coalesce("_in_bundle", F.lit(False)) & (F.col("price") < 0),
             "quantity_below_one": F.col("quantity") < 1,
             "missing_item": F.col("_known").isNull(),
-            "time_limited": F.col("duration_seconds") > 0})
+            "time_limited": F.col("_known").isNotNull() & (F.col("duration_seconds") > 0)})
     return package_issues.unionByName(product_issues)
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from realmstat.functions.columns import login_key, trim_ws
 from realmstat.operators.ranking import page, top_n_per_key
-from realmstat.sources.store import upsert_table
+from realmstat.session import scratch_path
+from realmstat.sources.store import read_latest, upsert_table
 from realmstat.sources.tables import SECRET_COLUMNS, read_accounts, read_table
 
 LOOKUP_NAMES = ("Raidmaster", "  MORORI ", "bullu", "tadunvin", "no-such-login")
@@ -183,12 +184,6 @@ def redacted_accounts(accounts: DataFrame, characters: DataFrame) -> tuple[DataF
     return out, orphans
 
 
-def account_ingest_redacted(spark: SparkSession, root: str) -> DataFrame:
-    """Accounts for analysis: secrets dropped at the scan, normalized login key, character counts."""
-    out, _ = redacted_accounts(read_accounts(spark, root), read_table(spark, root, "characters"))
-    return out
-
-
 def run_account_ingest(spark: SparkSession, root: str, accounts_path: str,
                        quarantine_path: str) -> None:
     """Upsert the redacted accounts table by account_id and write the quarantine."""
@@ -197,6 +192,13 @@ def run_account_ingest(spark: SparkSession, root: str, accounts_path: str,
     orphans.write.mode("overwrite").parquet(quarantine_path)
 
 
+def account_ingest_redacted(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The written accounts table: no secrets, a normalized login key and character counts. The quarantine lies beside it."""
+    base = out_dir or scratch_path(spark, "accounts")
+    run_account_ingest(spark, root, f"{base}/accounts", f"{base}/quarantine")
+    return read_latest(spark, f"{base}/accounts")
+
+
 ACCOUNT_INGEST_REDACTED_SQL = """
 select a.account_id, regexp_replace(a.login_name, '^\\s+|\\s+$', '', 'g') as login_name,
   lower(regexp_replace(a.login_name, '^\\s+|\\s+$', '', 'g')) as login_key, a.state,

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from realmstat.operators.ranking import bucketed_cumsum, top_n_per_key
-from realmstat.sources.captures import (capture_starts, format_capture_lines,
-                                        ingest_capture_lines, write_capture_files, write_packets)
+from realmstat.session import scratch_path
+from realmstat.sources.captures import (capture_starts, format_capture_lines, ingest_capture_lines, read_capture_files,
+                                        read_packets, write_capture_files, write_packets)
 from realmstat.sources.tables import read_table
 
 
@@ -19,17 +20,19 @@ def capture_packets(spark: SparkSession, root: str) -> DataFrame:
     return ingest_capture_lines(read_table(spark, root, "capture_lines"))
 
 
-def capture_log_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """One row per valid packet: capture_file, line_no, ts, to_server, size, data."""
-    return capture_packets(spark, root)
-
-
 def run_capture_log_ingest(spark: SparkSession, root: str, out_path: str) -> None:
     """Parse the capture lines and write packets partitioned by capture file."""
     write_packets(capture_packets(spark, root), out_path)
 
 
-def capture_log_export(spark: SparkSession, root: str) -> DataFrame:
+def capture_log_ingest(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """The packets as written, partitioned by capture file: one row per valid packet of the capture lines."""
+    path = out_path or scratch_path(spark, "packets")
+    run_capture_log_ingest(spark, root, path)
+    return read_packets(spark, path)
+
+
+def rebuilt_capture_lines(spark: SparkSession, root: str) -> DataFrame:
     """Capture text lines rebuilt from parsed packets: capture_file, line_no, line."""
     lines = read_table(spark, root, "capture_lines")
     packets = ingest_capture_lines(lines)
@@ -39,7 +42,14 @@ def capture_log_export(spark: SparkSession, root: str) -> DataFrame:
 
 def run_capture_log_export(spark: SparkSession, root: str, out_path: str) -> None:
     """Write one text file per capture, in the capture format."""
-    write_capture_files(capture_log_export(spark, root), out_path)
+    write_capture_files(rebuilt_capture_lines(spark, root), out_path)
+
+
+def capture_log_export(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """The lines of the text files written for each capture."""
+    path = out_path or scratch_path(spark, "captures")
+    run_capture_log_export(spark, root, path)
+    return read_capture_files(spark, path)
 
 
 def latest_packets(spark: SparkSession, root: str, n: int = 1000) -> DataFrame:

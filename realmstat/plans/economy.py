@@ -19,6 +19,10 @@ PRICE_CAP = 3_000_000_000
 REPAIR_CAP = 400_000_000
 
 
+#: What gear and wings of an item level gain in drop level for their price: (item level, drop levels).
+DROP_LEVEL_INCREASE = ((5, 4), (6, 10), (7, 25), (8, 45), (9, 65), (10, 95), (11, 135), (12, 185), (13, 245), (14, 305), (15, 365))
+
+
 def _trunc(c: Column) -> Column:
     return F.floor(c).cast("decimal(38,0)")
 
@@ -35,7 +39,8 @@ def item_prices(items: DataFrame, catalog: DataFrame, vendor_discount: bool = Tr
     Scrolls and pets cost their catalog value.  Other valued items cost value^2 x 10 div 12; potions then double
     per level, floor to 10 and multiply by the stack count.  Accessories cost
     d^3 + 100, gear (d + 40) d^2 div 8 + 100, wings 11 (d + 40) d^2 + 40M, with
-    d = drop level + 3 x level (+25 if excellent).  Modifiers follow in order,
+    d = drop level + 3 x level (+25 if excellent), and for gear and wings from item level 5 up
+    the increase in ``DROP_LEVEL_INCREASE``.  Modifiers follow in order,
     truncating each step: one-handed or shield x 0.8, skill +150%, luck +25%,
     item option +60% at level 1 and +70% x 2^(n-1) at level n, wing options
     +25% each, excellent options x 2 each; then guardian +16% and the cap.
@@ -48,8 +53,10 @@ def item_prices(items: DataFrame, catalog: DataFrame, vendor_discount: bool = Tr
     opt_level = F.coalesce(F.array_max(F.transform(F.filter(opts, lambda o: o["option"] == "item_option"),
                                                    lambda o: o["level"])), F.lit(0))
     guardian = F.exists(opts, lambda o: o["option"] == "guardian_option")
-    d = (F.col("drop_level") + 3 * F.col("item_level") + F.when(n_exc > 0, 25).otherwise(0)).cast("decimal(38,0)")
     kind = F.col("kind")
+    increase = F.create_map(*[F.lit(number) for step in DROP_LEVEL_INCREASE for number in step])[F.col("item_level")]
+    d = (F.col("drop_level") + 3 * F.col("item_level") + F.when(n_exc > 0, 25).otherwise(0)
+         + F.when(kind == "accessory", 0).otherwise(F.coalesce(increase, F.lit(0)))).cast("decimal(38,0)")
     valued = F.col("value").isNotNull() & (F.col("value") > 0)
     base_valued = F.expr("(cast(value as decimal(38,0)) * value * 10) div 12")
     potion = F.floor(base_valued * F.pow(F.lit(2), F.col("item_level")) / 10) * 10 * F.greatest(
@@ -223,13 +230,15 @@ pr as (select *, count(price_seq) over (partition by package_id, price_seq) as s
 select 'package' as subject, package_id::varchar as subject_id, 'no_products' as issue from pk
   where not exists (select 1 from shop_products p where p.package_id = pk.package_id)
 union all select 'package', package_id::varchar, 'duplicate_package' from pk where same_seq > 1
-union all select 'package', package_id::varchar, 'negative_price' from pk where price < 0
+union all select 'package', package_id::varchar, 'negative_price' from pk where is_bundle and price < 0
 union all select 'product', product_id::varchar, 'duplicate_price_sequence' from pr where same_seq > 1
 union all select 'product', product_id::varchar, 'negative_price' from pr where price < 0
+  and not exists (select 1 from shop_packages k where k.package_id = pr.package_id and k.is_bundle)
 union all select 'product', product_id::varchar, 'quantity_below_one' from pr where quantity < 1
 union all select 'product', product_id::varchar, 'missing_item' from pr
   where not exists (select 1 from item_catalog c where c.item_def_id = pr.item_def_id)
 union all select 'product', product_id::varchar, 'time_limited' from pr where duration_seconds > 0
+  and exists (select 1 from item_catalog c where c.item_def_id = pr.item_def_id)
 """
 
 
@@ -402,7 +411,7 @@ from x left join characters c on c.character_id = x.character_id left join accou
 """
 
 
-INVENTORY_VALUATION_SQL = """
+INVENTORY_VALUATION_SQL = f"""
 with j as (
   select i.*, c.kind, c.drop_level, c.value, c.durability as max_dur,
     len(list_filter(coalesce(i.options, []), lambda o: starts_with(o.option, 'excellent_'))) as n_exc,
@@ -412,7 +421,8 @@ with j as (
     list_bool_or(list_transform(coalesce(i.options, []), lambda o: o.option = 'guardian_option')) as guardian
   from inventory_items i join item_catalog c using (item_def_id)
 ), d as (
-  select *, (drop_level + 3 * item_level + case when n_exc > 0 then 25 else 0 end)::hugeint as dd,
+  select *, (drop_level + 3 * item_level + case when n_exc > 0 then 25 else 0 end
+      + case when kind = 'accessory' then 0 else case item_level {" ".join(f"when {level} then {more}" for level, more in DROP_LEVEL_INCREASE)} else 0 end end)::hugeint as dd,
     kind in ('weapon_1h', 'weapon_2h', 'bow', 'staff', 'shield', 'helm', 'armor', 'pants', 'gloves', 'boots') as gear,
     value is not null and value > 0 as valued,
     (value::hugeint * value * 10) // 12 as bv

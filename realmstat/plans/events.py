@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from realmstat.operators.ranking import consecutive_ranks
+from realmstat.session import scratch_path
 from realmstat.sources.events import EVENT_COLUMNS, parse_server_events, write_events
 from realmstat.sources.tables import read_table
 
@@ -18,11 +19,6 @@ def server_events(spark: SparkSession, root: str) -> DataFrame:
     return events
 
 
-def server_event_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Typed event table from raw JSON lines (the quarantine is written by ``run_server_event_ingest``)."""
-    return server_events(spark, root).select(*EVENT_COLUMNS)
-
-
 def run_server_event_ingest(spark: SparkSession, root: str, events_path: str,
                             quarantine_path: str) -> None:
     """Write typed events partitioned by event_type, and the quarantine with reasons."""
@@ -31,6 +27,13 @@ def run_server_event_ingest(spark: SparkSession, root: str, events_path: str,
     quarantine.write.mode("overwrite").parquet(quarantine_path)
 
 
+def server_event_ingest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The typed event table written from raw JSON lines, below ``out_dir`` beside the quarantine."""
+    base = out_dir or scratch_path(spark, "server-events")
+    run_server_event_ingest(spark, root, f"{base}/events", f"{base}/quarantine")
+    return spark.read.schema(server_events(spark, root).schema).parquet(f"{base}/events").select(*EVENT_COLUMNS)
+
+
 _ACCEPTED_SQL = """
   select server_id, body, min(received_at) as received_at from server_events
   group by server_id, body
@@ -118,7 +121,7 @@ def eligible_drops(spark: SparkSession, root: str) -> DataFrame:
     """Items each observed (map, monster, level) may drop per relevant group, with the item level.
 
     The level band ``L - 12 < drop_level <= L`` becomes an equi-join: each
-    monster level expands to the 12 drop levels it covers.
+    monster level expands to the 12 drop levels it covers. A monster's listed item that the catalog lacks has no level.
     """
     monsters = (server_events(spark, root).filter(F.col("event_type") == "ItemDropped")
                 .select("map_id", "monster_number", F.col("monster_level").alias("L"))
@@ -140,7 +143,7 @@ def eligible_drops(spark: SparkSession, root: str) -> DataFrame:
     max_rule = F.col("max_drop_level").isNull() | (F.col("L") <= F.col("max_drop_level"))
     listed = (relevant.filter((F.col("item_type") != "money") & (F.size("item_def_ids") > 0))
               .select("*", F.explode("item_def_ids").alias("item_def_id"))
-              .join(catalog, "item_def_id", "inner"))
+              .join(catalog, "item_def_id", "left"))
     listed = listed.filter(
         (F.col("owner_kind") == "monster")
         | ((F.col("drop_level") <= F.col("L")) & max_rule
@@ -152,8 +155,8 @@ def eligible_drops(spark: SparkSession, root: str) -> DataFrame:
         "*", F.explode(F.sequence(F.col("L") - (LEVEL_BAND - 1), F.col("L"))).alias("drop_level"))
     rolled = banded.join(catalog, "drop_level", "inner").filter(max_rule)
     cols = ["map_id", "monster_number", F.col("L").alias("monster_level"), "group_id", "item_def_id",
-            F.greatest(F.lit(0), F.least(F.floor((F.col("L") - F.col("drop_level")) / 3),
-                                         F.col("max_item_level"))).cast("int").alias("item_level")]
+            F.when(F.col("drop_level").isNotNull(), F.greatest(F.lit(0), F.least(
+                F.floor((F.col("L") - F.col("drop_level")) / 3), F.col("max_item_level")))).cast("int").alias("item_level")]
     return listed.select(*cols).unionByName(rolled.select(*cols)).distinct()
 
 
@@ -171,8 +174,8 @@ r as (
     and (g.max_monster_level is null or m.L <= g.max_monster_level)
     and (g.monster_number is null or g.monster_number = m.monster_number)
 ), listed as (
-  select r.map_id, r.monster_number, r.L, r.group_id, c.item_def_id, c.drop_level, c.max_item_level
-  from r, unnest(r.item_def_ids) as t(i) join item_catalog c on c.item_def_id = t.i
+  select r.map_id, r.monster_number, r.L, r.group_id, t.i as item_def_id, c.drop_level, c.max_item_level
+  from r, unnest(r.item_def_ids) as t(i) left join item_catalog c on c.item_def_id = t.i
   where r.item_type <> 'money' and len(r.item_def_ids) > 0 and (r.owner_kind = 'monster' or (
     c.drop_level <= r.L and (c.max_drop_level is null or r.L <= c.max_drop_level)
     and (r.item_type = 'jewel' or c.drop_level = 0 or c.drop_level > r.L - 12)))
@@ -183,7 +186,7 @@ r as (
   where r.item_type in ('random_item', 'excellent_item') and len(r.item_def_ids) = 0
 )
 select distinct map_id, monster_number, L as monster_level, group_id, item_def_id,
-  greatest(0, least((L - drop_level) // 3, max_item_level))::int as item_level
+  case when drop_level is not null then greatest(0, least((L - drop_level) // 3, max_item_level)) end::int as item_level
 from (select * from listed union all select * from rolled)
 """
 

@@ -104,6 +104,12 @@ def write_packets(packets: DataFrame, path: str, mode: str = "overwrite") -> Non
      .write.mode(mode).partitionBy("capture_file").parquet(path))
 
 
+def read_packets(spark: SparkSession, path: str) -> DataFrame:
+    """Packets written by :func:`write_packets`; capture names stay text, whatever they look like."""
+    schema = "line_no int, ts timestamp, to_server boolean, size int, data binary, capture_file string"
+    return spark.read.schema(schema).parquet(path).select("capture_file", "line_no", "ts", "to_server", "size", "data")
+
+
 def format_capture_lines(packets: DataFrame, starts: DataFrame) -> DataFrame:
     """Render packets back into capture text lines, in the capture format.
 

@@ -1,6 +1,7 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from realmstat.plans import io
 from realmstat.sources.documents import build_documents, shred_documents
@@ -80,12 +81,13 @@ def test_documents_round_trip(spark, workdir, scale):
         items.filter("owner_character_id is null").join(
             accounts.select(accounts.account_id.alias("owner_account_id")), "owner_account_id", "left_semi"))
     assert spark_rows(tables["inventory_items"]) == spark_rows(kept.select(*tables["inventory_items"].columns))
-    doc = json.loads(docs.first().document)
+    doc = json.loads(docs.orderBy(F.desc(F.length("document"))).first().document)
+    assert any(i["options"] for c in doc["characters"] for i in c["items"]) and any(c["friends"] for c in doc["characters"])
     ids = []
 
     def walk(o):
         if isinstance(o, dict):
-            if "$id" in o:
+            if "$ref" not in o and o is not doc:
                 ids.append(o["$id"])
             for v in o.values():
                 walk(v)
@@ -96,6 +98,10 @@ def test_documents_round_trip(spark, workdir, scale):
     assert len(ids) == len(set(ids)) and "password_hash" not in doc
 
 
-def test_document_import_summary(spark, small_root):
-    got = {r.table_name: (r.row_count, r.dangling_refs) for r in io.account_document_import(spark, small_root).collect()}
+def test_document_import_writes_tables(spark, small_root, workdir):
+    got = {r.table_name: (r.row_count, r.dangling_refs) for r in io.account_document_import(spark, small_root, workdir).collect()}
+    accounts = read_table(spark, small_root, "accounts").drop(*SECRET_COLUMNS)
+    assert spark_rows(spark.read.parquet(f"{workdir}/accounts").select(*accounts.columns)) == spark_rows(accounts)
+    for name, (rows, _) in got.items():
+        assert spark.read.parquet(f"{workdir}/{name}").count() == rows
     assert set(got) == {"accounts", "characters", "inventory_items"} and got["accounts"][0] > 0

@@ -2,10 +2,13 @@
 
 import datetime as dt
 
+import pyarrow.parquet as pq
 import pytest
 
 from realmstat.operators.attributes import compose_attributes
-from realmstat.plans import activity, economy, gear, rewards
+from realmstat.operators.reconcile import audit_catalog
+from realmstat.plans import activity, economy, events, gear, rewards
+from realmstat.sources.tables import SCHEMAS
 from tests.conftest import data_dir
 
 T0 = dt.datetime(2026, 3, 3, 12)
@@ -91,6 +94,43 @@ def test_scrolls_and_pets_cost_their_value(spark):
     assert {r.kind: r.buy for r in economy.item_prices(items, catalog).collect()} == {"scroll": 19, "pet": 1}
 
 
+#: The game's prices of a small shield (drop level 3) at item levels 0 to 15.
+SMALL_SHIELD = [110, 240, 470, 820, 1300, 3000, 6900, 21400, 58100, 121900, 275300, 617000, 1324700, 2693500, 4777500, 7726800]
+
+
+def test_item_level_raises_prices_of_gear_only(spark):
+    items = spark.createDataFrame([(level + 100 * kind, 1, 1, kind, level, 22.0, False, False, None) for kind in (0, 1) for level in range(16)],
+                                  "item_id long, owner_account_id long, owner_character_id long, item_def_id int, item_level int, "
+                                  "durability double, has_skill boolean, has_luck boolean, options array<struct<option:string,level:int>>")
+    catalog = spark.createDataFrame([(0, "shield", 3, None, 22), (1, "accessory", 30, None, 22)],
+                                    "item_def_id int, kind string, drop_level int, value int, durability int")
+    prices = {r.item_id: r.buy for r in economy.item_prices(items, catalog).collect()}
+    assert [prices[level] for level in range(16)] == SMALL_SHIELD
+    assert prices[109] == ((30 + 3 * 9) ** 3 + 100) // 100 * 100
+
+
+def test_prices_count_where_they_are_charged(spark):
+    # made-up shop: a bundle and an ordinary package, both with negative prices of both kinds and a limited unknown item
+    packages = spark.createDataFrame([(1, 1, True, -5), (2, 2, False, -5)], "package_id long, package_seq int, is_bundle boolean, price int")
+    products = spark.createDataFrame([(10, 1, 1, -3, 1, 7, 60), (20, 2, 1, -3, 1, 8, 60)],
+                                     "product_id long, package_id long, price_seq int, price int, quantity int, item_def_id int, duration_seconds long")
+    issues = audit_catalog(packages, products, spark.createDataFrame([(7,)], "item_def_id int"))
+    assert sorted(map(tuple, issues.collect())) == [("package", "1", "negative_price"), ("product", "10", "time_limited"),
+                                                    ("product", "20", "missing_item"), ("product", "20", "negative_price")]
+
+
+def test_listed_item_missing_from_the_catalog_has_no_level(spark, small_root, workdir):
+    # made-up group: a monster drops an item that no catalog row describes
+    for name in ("server_events", "item_catalog"):
+        pq.write_table(pq.read_table(f"{small_root}/{name}.parquet"), f"{workdir}/{name}.parquet")
+    monster = events.server_events(spark, small_root).where("event_type = 'ItemDropped' and monster_number is not null and monster_level is not null").first()
+    groups = [(kind, kind_id, monster.monster_number if kind == "monster" else None) for kind_id, kind in enumerate(("monster", "global"))]
+    (spark.createDataFrame([(i, "made up", kind, "random_item", 1.0, None, None, number, None, [-1]) for kind, i, number in groups], SCHEMAS["drop_groups"])
+     .write.parquet(f"{workdir}/drop_groups.parquet"))
+    drops = events.eligible_drops(spark, workdir).collect()
+    assert drops and {(r.group_id, r.item_def_id, r.item_level) for r in drops} == {(0, -1, None)}
+
+
 def test_linkage_names_must_be_unique_among_all_targets(spark):
     from realmstat.operators.reconcile import cascade_match
     cols = "id long, number long, name string, neutral_text string"
@@ -135,7 +175,7 @@ def test_compose_with_only_multipliers(spark):
 ], ids=lambda f: f.__name__)
 def test_runs_on_odd_tables(spark, job):
     df = job(spark, data_dir("odd"))
-    assert df.count() >= 0 and len(df.columns) > 0
+    assert df.count() > 0
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
