@@ -66,6 +66,19 @@ def _write(dictionary: bytes):
     return run
 
 
+def _sample(rows: DataFrame) -> list[str]:
+    """Beginnings of ``SAMPLE`` different pages with the least digests, to train the dictionary on.
+
+    Digests are evenly spread, so a bound on them picks a few times as many pages out of any number; only these are
+    sorted, and only the chosen ones' html is read.
+    """
+    share = min(1.0, 8 * SAMPLE / max(1, rows.count()))
+    bound = format(int(share * 0xFFFFFFFF), "08x")
+    chosen = rows.where(F.substring("digest", 1, 8) <= bound).select("digest").distinct().orderBy("digest").limit(SAMPLE)
+    texts = rows.join(F.broadcast(chosen), "digest", "left_semi").groupBy("digest").agg(F.first(F.substring("html", 1, 20_000)).alias("html"))
+    return [row.html for row in texts.orderBy("digest").collect()]
+
+
 def write_archives(pages: DataFrame, path: str, *, page_id: str = "page_id", url: str = "url", html: str = "html") -> None:
     """Write a record for each page to archives in a new Parquet table at ``path``.
 
@@ -76,7 +89,7 @@ def write_archives(pages: DataFrame, path: str, *, page_id: str = "page_id", url
     rows = pages.select(F.col(page_id).alias("id"), F.col(url).alias("url"), body.alias("html"), F.sha1(body.cast("binary")).alias("digest"))
     repeated = (rows.groupBy("digest").agg(F.max("id").alias("last"), F.count(F.lit(1)).alias("n"))
                 .where("n > 1 and last is not null").select("digest", "last"))
-    sample = [r.html.encode() for r in rows.orderBy("digest", "id").select(F.substring("html", 1, 20_000).alias("html")).limit(SAMPLE).collect()]
+    sample = [text.encode() for text in _sample(rows)]
     try:
         dictionary = zstandard.train_dictionary(DICTIONARY_BYTES, sample).as_bytes()
     except zstandard.ZstdError:  # too little text to learn from
