@@ -48,10 +48,11 @@ def fitting_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
 
 
 def address_key(url: Column) -> Column:
-    """Hash of an address without what does not change the page: scheme, ``www.`` or ``m.``, query, fragment,
+    """Hash of an address without what does not change the page: scheme, ``www.`` or ``m.``, fragment,
     a final slash or ``.html``. Null for what is no url."""
     host = F.regexp_replace(host_of(url), r"^(www|m)\.", "")
-    return F.when(host != "", F.xxhash64(F.concat(host, F.regexp_replace(path_of(url), r"(\.html?|/)$", ""))))
+    query = F.regexp_extract(url, r"^[^?#]*(\?[^#]+)", 1)
+    return F.when(host != "", F.xxhash64(F.concat(host, F.regexp_replace(path_of(url), r"(\.html?|/)$", ""), query)))
 
 
 def links(pages: DataFrame, *, url: str = "url", html: str = "html") -> DataFrame:
