@@ -65,8 +65,8 @@ def without_repeated_lines(docs: DataFrame, *, doc_id: str = "doc_id", text: str
     joined = docs.join(found, docs[doc_id].eqNullSafe(found["_run_id"]) & (F.xxhash64(docs[text]) == found["_run_key"]), "left")
     # the one-element array holds the split text, so that it is split once and not for every line
     rest = F.transform(F.array(_lines(docs[text])), lambda lines: F.array_join(F.transform(
-        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_deleted")), lambda i: F.get(lines, i)), "\n"))[0]
-    columns = [F.when(F.col("_deleted").isNull(), docs[c]).otherwise(rest).alias(c) if c == text else docs[c] for c in docs.columns]
+        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), found["_deleted"]), lambda i: F.get(lines, i)), "\n"))[0]
+    columns = [F.when(found["_deleted"].isNull(), docs[c]).otherwise(rest).alias(c) if c == text else docs[c] for c in docs.columns]
     if count:
-        columns.append(F.coalesce(F.size("_deleted"), F.lit(0)).alias(count))
+        columns.append(F.coalesce(F.size(found["_deleted"]), F.lit(0)).alias(count))
     return joined.select(*columns)

@@ -276,6 +276,7 @@ def without_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     dropped = (groups.join(chosen, groups["component_id"].eqNullSafe(chosen["component_id"]))
                .where(~(F.col("kept") & (F.col("text_key") == F.col("chosen"))))
                .select(F.col("doc_id").alias("_drop_id"), F.col("text_key").alias("_drop_key")).distinct())
+    key = tx.free_name(docs, "_drop_key")
     return (docs.join(dropped, docs[doc_id].eqNullSafe(dropped["_drop_id"])
                       & (F.xxhash64(docs[text]) == dropped["_drop_key"]), "left_anti")
-            .withColumn("_drop_key", F.xxhash64(text)).dropDuplicates([doc_id, "_drop_key"]).drop("_drop_key"))
+            .withColumn(key, F.xxhash64(text)).dropDuplicates([doc_id, key]).drop(key))

@@ -10,12 +10,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 #: Bytes hashed at a time; the work arrays hold eight bytes for each.
 BLOCK = 1 << 18
 #: Bytes of text that a task works on at a time. Longer single texts are worked on alone.
 SLICE = 1 << 22
 
+
+def free_name(frame: DataFrame, name: str) -> str:
+    """``name``, or a longer one if the frame already has such a column; case does not distinguish columns."""
+    taken = {column.lower() for column in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 _FACTOR = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
 

@@ -21,6 +21,8 @@ from realmstat.llm import text as tx
 #: Labelled documents used for training, and the length in characters up to which they are.
 SAMPLE = 4_000
 SAMPLE_CHARS = 20_000
+#: Windows of tokens without toxic words that are learned from; they are weighted up to all of them.
+CLEAN_WINDOWS = 12_000
 PREFIXES = (4, 5, 6, 7)
 BUCKETS = 1 << 18
 _WINDOW = 16
@@ -131,7 +133,7 @@ def _fit_field(features: np.ndarray, tags: np.ndarray) -> Field:
     windows = np.arange(count * _WINDOW).reshape(count, _WINDOW)
     tagged = tags[windows].any(axis=1)
     rest = np.flatnonzero(~tagged)
-    chosen = np.concatenate([np.flatnonzero(tagged), rest[::max(1, len(rest) // 12_000)]])
+    chosen = np.concatenate([np.flatnonzero(tagged), rest[::max(1, len(rest) // CLEAN_WINDOWS)]])
     tokens = windows[chosen].T
     found, truth = features[:, tokens], tags[tokens].astype(float)
     importance = np.where(tagged[chosen], 1.0, len(rest) / max(1, len(chosen) - tagged.sum()))
@@ -201,7 +203,7 @@ def trained(docs: DataFrame, labels: DataFrame, *, doc_id: str = "doc_id", text:
     return train(rows["_text"].combine_chunks(), rows["_toxic"].to_numpy() > 0)
 
 
-def _score(field: Field | None, keep_clean: bool):
+def _score(field: Field | None, keep_clean: bool, column: str = "_text"):
     def spans(data: np.ndarray, base: int, starts: np.ndarray, ends: np.ndarray) -> list[dict]:
         """Character offsets of neighbouring toxic words, taken together."""
         lead = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
@@ -211,7 +213,7 @@ def _score(field: Field | None, keep_clean: bool):
         powers = tx.Powers()
         for batch in batches:
             scores, found = [np.empty(0)], []
-            for row, stop, data, offsets in tx.text_slices(batch["_text"]):
+            for row, stop, data, offsets in tx.text_slices(batch[column]):
                 if field is None:
                     scores.append(np.zeros(stop - row))
                     found += [[]] * (stop - row)
@@ -228,7 +230,7 @@ def _score(field: Field | None, keep_clean: bool):
                         last = np.append(new[1:], True)[:len(at)]
                         found.append(spans(data[offsets[i]:offsets[i + 1]], offsets[i], starts[at[new]], ends[at[last]]) if len(at) else [])
             score = np.concatenate(scores)
-            rest = batch.drop_columns(["_text"])
+            rest = batch.drop_columns([column])
             if keep_clean:
                 yield rest.filter(pa.array(score < 0.5))
             else:
@@ -252,4 +254,5 @@ def toxicity(docs: DataFrame, field: Field | None, *, doc_id: str = "doc_id", te
 
 def without_toxic(docs: DataFrame, field: Field | None, *, text: str = "text") -> DataFrame:
     """The rows of ``docs`` that score below 0.5, all columns unchanged."""
-    return docs.withColumn("_text", F.col(text)).mapInArrow(_score(field, True), docs.schema)
+    scored = tx.free_name(docs, "_text")
+    return docs.withColumn(scored, F.col(text)).mapInArrow(_score(field, True, scored), docs.schema)

@@ -210,6 +210,31 @@ def test_blocks_follow_aliases(spark):
         1: "block", 2: "block", 3: "block", 4: "allow", 5: "allow", 6: "allow", 7: "allow"}
 
 
+def test_pages_that_differ_in_their_query_are_different(spark):
+    pages = [(1, "http://a.com/view?id=1#top", '<link rel="canonical" href="http://bad.org/x">'), (2, "http://a.com/view?id=2", None), (3, "http://www.a.com/view/?id=1", "")]
+    schema, rules = "page_id int, url string, html string", [url_filters.Rule("block", "bad.org", "/")]
+    found = url_filters.filtered(spark.createDataFrame(pages, schema), rules).collect()
+    assert {r.page_id: r.verdict for r in found} == {1: "block", 2: "allow", 3: "block"}
+    assert url_filters.filtered(spark.createDataFrame([], schema), rules).count() == 0
+
+
+def test_no_pages_make_no_archives(spark, workdir):
+    web_archives.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), f"{workdir}/w")
+    assert web_archives.read_archives(spark.read.parquet(f"{workdir}/w")).count() == 0
+
+
+def test_stages_take_any_other_columns(spark):
+    names = ["_text", "_Deleted", "_drop_key", "_run_id", "_hit_id", "text_key"]
+    docs = spark.createDataFrame([(i, t, *range(6)) for i, t in enumerate(TEXTS)], "doc_id long, text string, " + ", ".join(f"{name} int" for name in names))
+    items = spark.createDataFrame([(1, SHARED)], "item_id long, text string")
+    stages = [lambda d: toxicity.without_toxic(d, None), line_runs.without_repeated_lines, near_duplicates.without_near_duplicates,
+              lambda d: decontamination.without_contaminated(d, items)]
+    for stage in stages:
+        kept = stage(docs)
+        assert kept.columns == docs.columns
+        assert kept.count() > 0 and {tuple(r)[2:] for r in kept.collect()} == {tuple(range(6))}
+
+
 def test_archives_round_trip(spark, workdir):
     pages = [(i, f"http://a/{i}", f"<p>{_prose(i % 5, 80)}</p>") for i in range(60)] + [(None, None, None), (99, "u", "")]
     web_archives.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{workdir}/w")
