@@ -1,67 +1,46 @@
 """Least-cost routes from many sources at once over a terrain grid.
 
-Every step costs 1, so the search is breadth-first: each round expands the
-frontier by the neighbour offsets (a literal array), keeps usable
-cells inside each source's square range that were not reached before, and
-records the first step of the route.  Rounds stop when no source grows.  Each
-round's frontier, and every few rounds the visited table, is checkpointed to
-the shared checkpoint folder, so plans and lineage stay short.
+A source only reaches cells inside its square range, so each source is one small task of its own: it gets the usable
+cells of its square and searches them outwards, keeping for each cell the first step of the route to it.
 """
 
 from __future__ import annotations
 
+from collections import deque
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from realmstat.session import ensure_checkpoint_dir
-
 KEY = ["map_id", "source_x", "source_y"]
 
 
-def route_table(cells: DataFrame, sources: DataFrame, max_range: int, neighbours: int = 8,
-                allow_safezone: bool = False, checkpoint_every: int = 4) -> DataFrame:
+def route_table(cells: DataFrame, sources: DataFrame, max_range: int, neighbours: int = 8, allow_safezone: bool = False) -> DataFrame:
     """Cost and first step from each source (map_id, source_x, source_y) to reachable cells.
 
-    ``cells`` are decoded terrain cells (map_id, x, y, walkable, safezone).
+    ``cells`` are decoded terrain cells (map_id, x, y, walkable, safezone). Every step costs 1.
     """
-    spark = cells.sparkSession
-    ensure_checkpoint_dir(spark)
-    usable = cells.filter(F.col("walkable") & (F.lit(allow_safezone) | ~F.col("safezone"))).select(
-        "map_id", "x", "y")
-    if neighbours == 4:
-        offsets = [(1, 0), (-1, 0), (0, 1), (0, -1)]
-    else:
-        offsets = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1) if (dx, dy) != (0, 0)]
-    steps = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in offsets])
-    src = sources.select("map_id", "source_x", "source_y").distinct()
-    span = F.sequence(F.lit(-max_range), F.lit(max_range))
-    square = (src.select(*KEY, F.explode(span).alias("_dx"))
-              .select(*KEY, "_dx", F.explode(span).alias("_dy"))
-              .select(*KEY, (F.col("source_x") + F.col("_dx")).alias("x"),
-                      (F.col("source_y") + F.col("_dy")).alias("y")))
-    region = square.join(usable, ["map_id", "x", "y"], "left_semi").checkpoint()
-    visited = src.select(*KEY, F.col("source_x").alias("x"), F.col("source_y").alias("y"),
-                         F.lit(0).alias("cost"), F.lit(None).cast("int").alias("next_x"),
-                         F.lit(None).cast("int").alias("next_y"))
-    frontier = visited.join(region, KEY + ["x", "y"], "left_semi")
-    rounds = 0
-    limit = (2 * max_range + 1) ** 2
-    while rounds < limit:
-        rounds += 1
-        cand = frontier.select("*", F.explode(steps).alias("_d")).select(
-            *KEY, (F.col("x") + F.col("_d.dx")).alias("x"), (F.col("y") + F.col("_d.dy")).alias("y"),
-            F.coalesce("next_x", F.col("x") + F.col("_d.dx")).alias("next_x"),
-            F.coalesce("next_y", F.col("y") + F.col("_d.dy")).alias("next_y"))
-        cand = cand.join(region, KEY + ["x", "y"], "left_semi")
-        cand = cand.join(visited.select(*KEY, "x", "y"), KEY + ["x", "y"], "left_anti")
-        new = cand.groupBy(*KEY, "x", "y").agg(F.min(F.struct("next_x", "next_y")).alias("_n")).select(
-            *KEY, "x", "y", F.lit(rounds).alias("cost"), F.col("_n.next_x").alias("next_x"),
-            F.col("_n.next_y").alias("next_y"))
-        new = new.checkpoint()
-        if new.isEmpty():
-            break
-        visited = visited.unionByName(new)
-        if rounds % checkpoint_every == 0:
-            visited = visited.checkpoint()
-        frontier = new
-    return visited.select(*KEY, "x", "y", "cost", "next_x", "next_y")
+    steps = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1) if (dx, dy) != (0, 0) and (neighbours == 8 or dx * dy == 0)]
+    usable = cells.filter(F.col("walkable") & (F.lit(allow_safezone) | ~F.col("safezone"))).select("map_id", "x", "y")
+    src, span = sources.select(*KEY).distinct(), F.sequence(F.lit(-max_range), F.lit(max_range))
+    square = (src.select(*KEY, F.explode(span).alias("dx")).select(*KEY, "dx", F.explode(span).alias("dy"))
+              .select(*KEY, (F.col("source_x") + F.col("dx")).alias("x"), (F.col("source_y") + F.col("dy")).alias("y")))
+    region = square.join(usable.withColumn("usable", F.lit(True)), ["map_id", "x", "y"], "left").na.fill(False, ["usable"])
+
+    def search(square: pd.DataFrame) -> pd.DataFrame:
+        map_id, *source = (int(square[name].iloc[0]) for name in KEY)
+        source = tuple(source)
+        open_cells = set(square.loc[square["usable"], ["x", "y"]].itertuples(index=False, name=None))
+        found, waiting = {source: (0, None, None)}, deque([source] if source in open_cells else [])
+        while waiting:
+            x, y = waiting.popleft()
+            cost, *first = found[x, y]
+            for dx, dy in steps:
+                cell = x + dx, y + dy
+                if cell in open_cells and cell not in found:
+                    found[cell] = (cost + 1, *(first if cost else cell))
+                    waiting.append(cell)
+        rows = [(map_id, *source, *cell, *route) for cell, route in found.items()]
+        return pd.DataFrame(rows, columns=[*KEY, "x", "y", "cost", "next_x", "next_y"]).astype({"next_x": "Int32", "next_y": "Int32"})
+
+    return region.groupBy(*KEY).applyInPandas(search, "map_id int, source_x int, source_y int, x int, y int, cost int, next_x int, next_y int")

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from realmstat.operators.ranking import top_n_per_key
+
 _OFFSETS = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)]
 
 
@@ -44,9 +46,18 @@ def range_pairs(points: DataFrame, radius: int) -> DataFrame:
 
 
 def nearest_within(points: DataFrame, radius: int) -> DataFrame:
-    """For each point, the nearest other point in range by (dx^2 + dy^2, id)."""
-    pairs = range_pairs(points, radius).withColumn(
-        "distance_sq", (F.col("dx") * F.col("dx") + F.col("dy") * F.col("dy")).cast("int"))
-    best = pairs.groupBy("a_id").agg(F.min(F.struct("distance_sq", "b_id")).alias("_m"))
-    return best.select(F.col("a_id").alias("id"), F.col("_m.b_id").alias("nearest_id"),
-                       F.col("_m.distance_sq").alias("distance_sq"))
+    """For each point, the nearest other point in range by (dx^2 + dy^2, id).
+
+    Points of one place share a summary: their two smallest ids. Only occupied places are compared, so a crowd on one
+    place costs no more than two points there.
+    """
+    place = ["map_id", "x", "y"]
+    firsts = top_n_per_key(points.select("id", *place), place, [F.col("id").asc()], 2, "nth")
+    places = firsts.groupBy(*place).agg(F.min("id").alias("first"), F.max(F.when(F.col("nth") == 2, F.col("id"))).alias("second"))
+    around = range_pairs(places.select(F.col("first").alias("id"), *place), radius)
+    nearest = around.groupBy(F.col("a_id").alias("first")).agg(
+        F.min(F.struct((F.col("dx") * F.col("dx") + F.col("dy") * F.col("dy")).cast("int").alias("distance_sq"), F.col("b_id").alias("nearest_id"))).alias("elsewhere"))
+    here = F.when(F.col("id") != F.col("first"), F.col("first")).otherwise(F.col("second"))
+    found = points.select("id", *place).join(places.join(nearest, "first", "left"), place)
+    return found.select("id", F.coalesce(here, F.col("elsewhere.nearest_id")).alias("nearest_id"),
+                        F.when(here.isNotNull(), 0).otherwise(F.col("elsewhere.distance_sq")).alias("distance_sq")).where("nearest_id is not null")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from realmstat.operators.ranking import consecutive_ranks
@@ -190,6 +190,67 @@ select distinct map_id, monster_number, L as monster_level, group_id, item_def_i
 from (select * from listed union all select * from rolled)
 """
 
+def invasions(lines: DataFrame) -> DataFrame:
+    """Monster invasions from raw event lines: ``server_id, map_id, invasion, started_at, ended_at``.
+
+    A start counts if an end of the same server, map and invasion follows before the next start.
+    """
+    place = ["server_id", "map_id", "invasion"]
+    marks = (parse_server_events(lines, keep=("body",))[0].where(F.col("event_type").isin("InvasionStarted", "InvasionEnded"))
+             .select("server_id", "map_id", F.get_json_object("body", "$.Invasion").alias("invasion"), "event_ts",
+                     (F.col("event_type") == "InvasionStarted").alias("starts"))
+             .where("map_id is not null and invasion is not null and server_id is not null").distinct().withColumn("at", F.unix_micros("event_ts")))
+    later = Window.partitionBy(*place).orderBy("at").rangeBetween(1, Window.unboundedFollowing)
+    ends, starts = (F.min(F.when(F.col("starts") == kind, F.col("at"))).over(later) for kind in (False, True))
+    return (marks.withColumn("end", ends).withColumn("next", starts).where("starts and end is not null and (next is null or next >= end)")
+            .select(*place, F.col("event_ts").alias("started_at"), F.timestamp_micros("end").alias("ended_at")))
+
+
+def invasion_turnout(spark: SparkSession, root: str) -> DataFrame:
+    """Players and kills on an invasion's map while it ran, and players in the same span a week before.
+
+    Spans are cut into hours, so actions meet them by server, map and hour instead of being compared with all.
+    """
+    hour, week = 3_600_000_000, 7 * 86_400_000_000
+    found = invasions(read_table(spark, root, "server_events"))
+    keys = found.columns
+    spans = (found.withColumn("back", F.explode(F.array(F.lit(0), F.lit(week)))).withColumn("begin", F.unix_micros("started_at") - F.col("back"))
+             .withColumn("end", F.unix_micros("ended_at") - F.col("back"))
+             .withColumn("hour", F.explode(F.sequence(F.expr(f"begin div {hour}"), F.expr(f"(end - 1) div {hour}")))))
+    actions = read_table(spark, root, "player_actions").select(
+        "server_id", "map_id", "action_id", "character_id", F.unix_micros("ts").alias("at"), F.expr(f"unix_micros(ts) div {hour}").alias("hour"),
+        ((F.col("kind") == "kill") & ~F.coalesce("target_is_player", F.lit(False))).alias("hunts"))
+    there = spans.join(actions, ["server_id", "map_id", "hour"]).where("at >= begin and at < end")
+    # first per player, so that a busy map is counted by many tasks
+    players = there.groupBy(*keys, "back", "character_id").agg(F.countDistinct(F.when(F.col("hunts"), F.col("action_id"))).alias("kills"))
+    during = F.col("back") == 0
+    counts = players.groupBy(*keys).agg(F.count_if(during).alias("players"), F.sum(F.when(during, F.col("kills")).otherwise(0)).alias("monster_kills"),
+                                        F.count_if(~during).alias("players_before"))
+    return found.join(counts, keys, "left").na.fill(0, ["players", "monster_kills", "players_before"])
+
+
+INVASION_TURNOUT_SQL = f"""
+with d as ({_ACCEPTED_SQL}), e as (
+  select *, try_cast(json_extract_string(body, '$.TimestampUtc') as timestamptz) as t, json_extract_string(body, '$."$type"') as kind,
+    try_cast(json_extract(body, '$.MapId') as int) as map_id, json_extract_string(body, '$.Invasion') as invasion
+  from d where json_valid(body) and json_type(body) = 'OBJECT'
+), i as (
+  select distinct server_id, map_id, invasion, t, kind = 'InvasionStarted' as starts from e
+  where kind in ('InvasionStarted', 'InvasionEnded') and t is not null and map_id is not null and invasion is not null
+), s as (
+  select a.*, (select min(t) from i b where b.server_id = a.server_id and b.map_id = a.map_id and b.invasion = a.invasion and not b.starts and b.t > a.t) as stop
+  from i a where starts
+), v as (
+  select * from s where stop is not null and not exists (select 1 from i b where b.server_id = s.server_id and b.map_id = s.map_id
+    and b.invasion = s.invasion and b.starts and b.t > s.t and b.t < s.stop)
+)
+select v.server_id, v.map_id, invasion, t as started_at, stop as ended_at,
+  count(distinct character_id) filter (where ts >= t and ts < stop) as players,
+  count(distinct action_id) filter (where ts >= t and ts < stop and kind = 'kill' and not coalesce(target_is_player, false)) as monster_kills,
+  count(distinct character_id) filter (where ts >= t - interval 7 days and ts < stop - interval 7 days) as players_before
+from v left join player_actions p on p.server_id = v.server_id and p.map_id = v.map_id group by all
+"""
+
 RUN_TIMETABLE = ("00:30", "02:30", "06:00", "10:00", "14:00", "18:00", "21:30")
 RUN_ZONE = "Europe/Berlin"
 

@@ -80,16 +80,17 @@ def _typed(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def parse_server_events(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def parse_server_events(lines: DataFrame, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Split raw lines into (typed events, quarantine).
 
     Repeated lines are merged first, so each distinct (server_id, body) is
-    parsed once; the partial aggregate runs before the shuffle.
+    parsed once; the partial aggregate runs before the shuffle.  ``keep`` names
+    further columns of the lines for the events.
     """
     distinct = (lines.groupBy("server_id", "body")
                 .agg(F.min("received_at").alias("received_at")))
     classified = _classified(distinct)
-    events = _typed(classified.filter(F.col("_reason").isNull()))
+    events = _typed(classified.filter(F.col("_reason").isNull()), keep)
     quarantine = (classified.filter(F.col("_reason").isNotNull())
                   .select("received_at", "server_id", "body", F.col("_reason").alias("reason")))
     return events, quarantine
