@@ -8,8 +8,6 @@ one of the two sources uses are looked at singly. All arithmetic is on integers.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
