@@ -12,6 +12,8 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -179,6 +181,16 @@ def test_quality_counts(spark, docs):
     assert {(10, 50, 50, 49, True), (0, 0, 0, 0, True), (3, 1, 0, 0, True), (9, 3000, 0, 0, False)} <= found
 
 
+def test_quality_learns_from_every_label(spark):
+    # made-up texts of 60 words; a single bad one among many good ones must still count, wherever its id's hash puts it
+    ids = spark.range(10_001).withColumn("last", F.rank().over(Window.orderBy(F.xxhash64("id").desc())) == 1)
+    word = F.concat(F.lit("w"), (F.col("id") * 31 + F.col("i") * F.col("i")) % 997, F.when(F.col("last"), "z").otherwise("a"))
+    docs = (ids.withColumn("i", F.explode(F.sequence(F.lit(1), F.lit(60)))).groupBy(F.col("id").alias("doc_id"), "last")
+            .agg(F.concat_ws(" ", F.collect_list(word)).alias("text")))
+    labels = docs.select("doc_id", (~F.col("last")).cast("int").alias("quality"))
+    assert quality.judged(docs, labels).where("not kept").select("doc_id").collect() == docs.where("last").select("doc_id").collect()
+
+
 def test_personal_data(spark):
     # made-up addresses and numbers
     texts = ["a@b.c_d@e.f x@y.z 1.2.3.4.5.6.7.8 999.1.1.1", "é😀 4111 1111-1111 1111 +49 (30) 123456-7", None, "", "1" * 5000 + " a@b"]
